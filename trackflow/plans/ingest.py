@@ -220,3 +220,13 @@ def match_agreement_with_service_job(spark: SparkSession, root: str) -> DataFram
 
 def search_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return search_rejects(landed.read_search_responses(spark, root))
+
+
+def track_id_batches_job(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
+    """Distinct matched track ids as comma-joined request lists of at most ``size``."""
+    from trackflow.operators.lookups import id_batches
+    from trackflow.session import shared_dir
+
+    shared_dir(spark)
+    matched = match_tracks(cleaned_nowplaying(_posts(spark, root)), landed.read_tracks(spark, root))
+    return id_batches(matched.select("id_track"), size)
