@@ -56,11 +56,11 @@ def metric_range_shares(spark: SparkSession, fact: DataFrame, metric: str = "dan
     counted = latest.select(F.least(F.greatest(raw, F.lit(1)), F.lit(buckets)).cast("int").alias("bucket")).groupBy(
         "bucket"
     ).agg(F.count(F.lit(1)).alias("tracks"))
-    width = (hi - lo) / buckets
+    span = F.lit(float(hi - lo))
     edges = spark.range(1, buckets + 1).select(
         F.col("id").cast("int").alias("bucket"),
-        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lo_edge"),
-        (F.lit(lo) + F.col("id") * F.lit(width)).alias("hi_edge"),
+        (F.lit(float(lo)) + span * (F.col("id") - 1) / F.lit(buckets)).alias("lo_edge"),
+        (F.lit(float(lo)) + span * F.col("id") / F.lit(buckets)).alias("hi_edge"),
     )
     joined = edges.join(counted, "bucket", "left").fillna(0, subset=["tracks"])
     total = F.sum("tracks").over(Window.partitionBy(F.lit(0)))

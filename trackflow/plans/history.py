@@ -18,7 +18,7 @@ from trackflow.operators.tables import (
     upsert_by_key,
     write_batch_csv,
 )
-from trackflow.schemas import FACT_COLUMNS
+from trackflow.schemas import BATCH_FIELDS, FACT_COLUMNS
 from trackflow.session import run_dir, use_utc
 from trackflow.sources import landed
 from trackflow.sources.history import quarantine_lines, read_batch_lines
@@ -118,3 +118,54 @@ def scan_fact_table_job(spark: SparkSession, root: str) -> DataFrame:
 def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
     """The cursor for the next fetch: the greatest stored post id."""
     return high_water_mark(fact_from_history(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_INT = "'[+-]?[0-9]+'"
+_NUM = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_TIME = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?'"
+_KINDS = {
+    "id_tweet": "BIGINT", "popularity": "INTEGER", "key": "INTEGER", "duration_ms": "INTEGER",
+    "time_signature": "INTEGER", "created_at": "TIMESTAMP",
+    **{f: "FLOAT" for f in ["danceability", "energy", "loudness", "speechiness", "acousticness",
+                            "instrumentalness", "liveness", "valence", "tempo", "mode"]},
+}
+
+
+def _typed_sql(field: str) -> str:
+    raw = f"nullif({field}, '')"
+    kind = _KINDS.get(field)
+    if kind is None:
+        return raw
+    pattern = {"BIGINT": _INT, "INTEGER": _INT, "FLOAT": _NUM, "TIMESTAMP": _TIME}[kind]
+    return f"CASE WHEN regexp_full_match({raw}, {pattern}) THEN TRY_CAST({raw} AS {kind}) END"
+
+
+def _typed_lines_sql() -> str:
+    typed = ",\n    ".join(
+        f"{_typed_sql(f)} AS {'text_tweet' if f == 'text' else f}" for f in BATCH_FIELDS
+    )
+    failed = " OR ".join(
+        f"(nullif({f}, '') IS NOT NULL AND ({_typed_sql(f)}) IS NULL)" for f in BATCH_FIELDS if f in _KINDS
+    )
+    return f"""
+SELECT batch, line_no,
+    {typed},
+    ({_typed_sql('id_tweet')}) IS NULL OR {failed} AS bad
+FROM fact_history
+"""
+
+
+_FACT_LIST = ", ".join(FACT_COLUMNS)
+
+# Good archived lines typed by position to the fact schema.
+TYPED_LINES_SQL = f"SELECT batch, line_no, {_FACT_LIST} FROM ({_typed_lines_sql()}) WHERE NOT bad"
+
+# The keyed fact table: per post id the line of the greatest stamp, then line number.
+KEYED_FACT_SQL = f"""
+SELECT {_FACT_LIST} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_tweet ORDER BY batch DESC, line_no DESC) AS rn
+    FROM ({TYPED_LINES_SQL})
+) WHERE rn = 1
+"""

@@ -230,3 +230,81 @@ def track_id_batches_job(spark: SparkSession, root: str, size: int = 100) -> Dat
     shared_dir(spark)
     matched = match_tracks(cleaned_nowplaying(_posts(spark, root)), landed.read_tracks(spark, root))
     return id_batches(matched.select("id_track"), size)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same results stated in DuckDB SQL over the landed tables registered as views under
+# their names; the tests compare the jobs with them.
+
+_SPAN_LIST = """list_sort(list_concat(
+        coalesce(list_transform(entities.hashtags, lambda x: {'start': x."start", 'end': x."end"}), []),
+        coalesce(list_transform(entities.cashtags, lambda x: {'start': x."start", 'end': x."end"}), []),
+        coalesce(list_transform(entities.mentions, lambda x: {'start': x."start", 'end': x."end"}), []),
+        coalesce(list_transform(entities.urls, lambda x: {'start': x."start", 'end': x."end"}), [])
+    ), 'DESC', 'NULLS LAST')"""
+
+_CLEANED = """regexp_replace(regexp_replace(
+        list_reduce(spans, lambda acc, s: CASE WHEN s."start" IS NULL OR s."end" IS NULL THEN acc
+            ELSE substring(acc, 1, s."start") || substring(acc, s."end" + 2) END, text),
+        '[^\\x00-\\x7F]', '', 'g'), '[^A-Za-z0-9]+', ' ', 'g')"""
+
+
+def _tokens_sql(expr: str) -> str:
+    return (
+        "list_sort(list_distinct(list_filter(string_split_regex(lower(regexp_replace("
+        f"coalesce({expr}, ''), '[^\\x00-\\x7F]', '', 'g')), '[^a-z0-9]+'), lambda w: w <> '')))"
+    )
+
+
+# Landed rows carrying the NowPlaying hashtag in any case.
+NOWPLAYING_ROWS_SQL = """
+SELECT id, page_id, text, created_at, author_id
+FROM posts
+WHERE coalesce(len(list_filter(entities.hashtags, lambda h: lower(h.tag) = 'nowplaying')) > 0, false)
+"""
+
+# Each post's entity spans, start then end descending.
+POST_SPANS_SQL = f"""
+SELECT CAST(id AS BIGINT) AS id, {_SPAN_LIST} AS spans
+FROM (SELECT id, arg_min(entities, page_id) AS entities FROM posts GROUP BY id)
+"""
+
+# Each post's search phrase.
+POST_PHRASES_SQL = f"""
+WITH one_post AS (
+    SELECT id, arg_min(text, page_id) AS text, arg_min(entities, page_id) AS entities FROM posts GROUP BY id
+), spanned AS (
+    SELECT id, text, {_SPAN_LIST} AS spans FROM one_post
+)
+SELECT CAST(id AS BIGINT) AS id, {_CLEANED} AS cleaned FROM spanned
+"""
+
+# Best catalog track per NowPlaying post, by brute force over all post and track pairs.
+BEST_TRACK_PER_POST_SQL = f"""
+WITH one_post AS (
+    SELECT id, arg_min(text, page_id) AS text, arg_min(entities, page_id) AS entities
+    FROM posts
+    WHERE coalesce(len(list_filter(entities.hashtags, lambda h: lower(h.tag) = 'nowplaying')) > 0, false)
+    GROUP BY id
+), spanned AS (
+    SELECT id, text, {_SPAN_LIST} AS spans FROM one_post
+), phrases AS (
+    SELECT CAST(id AS BIGINT) AS id, {_tokens_sql(_CLEANED)} AS ptoks FROM spanned
+), catalog AS (
+    SELECT id_track, popularity, {_tokens_sql("name")} AS ntoks,
+           {_tokens_sql("array_to_string(list_transform(artists, lambda a: a.name), ' ')")} AS atoks
+    FROM tracks
+), candidates AS (
+    SELECT p.id AS id_tweet, c.id_track, c.popularity,
+           len(list_intersect(list_distinct(list_concat(c.ntoks, c.atoks)), p.ptoks)) AS score
+    FROM phrases p JOIN catalog c ON len(c.ntoks) > 0 AND list_has_all(p.ptoks, c.ntoks)
+)
+SELECT id_tweet, id_track, CAST(score AS INTEGER) AS score
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY id_tweet ORDER BY score DESC, popularity DESC NULLS LAST, id_track) AS rn
+    FROM candidates
+)
+WHERE rn = 1
+"""

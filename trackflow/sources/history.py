@@ -23,7 +23,7 @@ def _typed(raw: Column, dtype: str) -> tuple[Column, Column]:
     if dtype in ("bigint", "int"):
         value = F.when(text.rlike(_INT_TEXT), text.try_cast(dtype))
     elif dtype == "float":
-        value = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double").cast("float"))
+        value = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("float"))
     elif dtype == "timestamp":
         # The text carries no zone; it is UTC, so the zone is stated instead of taken from the session.
         value = F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
