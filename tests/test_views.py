@@ -120,3 +120,11 @@ def test_entry_counts(display):
 
 def test_display_columns(display):
     assert display.columns == DISPLAY_COLUMNS
+
+
+def test_unpack_pairs_handles_empty_and_short_lists(spark):
+    from trackflow.functions.artists import unpack_pairs
+
+    df = spark.createDataFrame([("{a,b}", "{A}"), ("{}", "{}"), (None, None)], "i string, n string")
+    got = [r.p for r in df.select(unpack_pairs("i", "n").alias("p")).collect()]
+    assert [[(x.id, x.name) for x in p] if p is not None else None for p in got] == [[("a", "A"), ("b", None)], [], None]

@@ -41,6 +41,6 @@ def unpack_pairs(ids: Column | str = "artists_id", names: Column | str = "artist
     id_list = parts(_c(ids))
     name_list = parts(_c(names))
     return F.transform(
-        F.sequence(F.lit(1), F.size(id_list)),
-        lambda i: F.struct(F.element_at(id_list, i).alias("id"), F.try_element_at(name_list, i).alias("name")),
+        id_list,
+        lambda x, i: F.struct(x.alias("id"), F.try_element_at(name_list, i + 1).alias("name")),
     )

@@ -12,13 +12,15 @@ Plan, built so the work grows with the real candidates and not with catalog time
 1. Phrases are reduced to distinct token sets (``pkey``): re-posted phrases are matched once.
 2. Every distinct title token set (``nkey``) is anchored on its token that is rarest among
    the phrases. A title holding a token no phrase has can never match and is dropped here.
-3. Candidate pairs come from one equi-join of phrase tokens with anchors, verified with
-   ``forall``. Tokens frequent enough to overload one task are salted: the phrase side is
-   spread over several salts and the few anchors on that token are copied to each salt.
-   The list of hot tokens is capped, so broadcasting it is bounded.
+3. Candidate pairs come from one equi-join of phrase tokens with anchors, verified by a
+   hash join of the title's other words against the phrase's words. Tokens frequent enough
+   to overload one task are salted: the phrase side is spread over several salts and the
+   few anchors on that token are copied to each salt. The list of hot tokens is capped, so
+   broadcasting it is bounded. Joins carry a 128-bit phrase id, not the phrase text.
 4. Per title, the best track ignoring artists is found by a map-side aggregation. Tracks
-   whose artists add words come from a second join on (title, token), which only emits
-   tokens a phrase really shares. The best of both is exact.
+   whose artists add words come from a join that emits only the words a phrase really
+   shares, walking per pair the shorter of the phrase's words and the title's artist
+   words. The best of both is exact.
 5. The best candidate per phrase is a map-side ``min`` over a struct, then posts join back.
 """
 
@@ -79,6 +81,15 @@ def _rank_key(score: Column, popularity: Column, id_track: Column) -> Column:
     )
 
 
+def _phrase_id(pkey: Column) -> Column:
+    """A compact id of a phrase key: two 64-bit hashes of different inputs (128 bits).
+
+    Heavy joins carry this instead of the phrase text, which for long posts runs to
+    thousands of characters; the phrase key itself is only joined back at the end.
+    """
+    return F.struct(F.xxhash64(pkey).alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), pkey)).alias("h2"))
+
+
 def match_phrases(
     phrases: DataFrame,
     tracks: DataFrame,
@@ -92,18 +103,22 @@ def match_phrases(
     ``weights`` (token, weight) replaces the default weight of 1 per token; tokens missing
     from it weigh 0. Returns ``pkey, id_track, score``.
     """
-    keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct()
-    phrase_tokens = keys.select("pkey", F.explode(F.split("pkey", " ")).alias("token"))
+    keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct().withColumn("pid", _phrase_id(F.col("pkey")))
+    phrase_tokens = keys.select("pid", F.explode(F.split("pkey", " ")).alias("token"))
+    phrase_len = keys.select("pid", F.size(F.split("pkey", " ")).alias("plen"))
     token_counts = phrase_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
     catalog = _catalog_tokens(tracks)
     titles = catalog.select("nkey", "ntoks").dropDuplicates(["nkey"])
     title_tokens = titles.select("nkey", F.size("ntoks").alias("width"), F.explode("ntoks").alias("token"))
     found = title_tokens.join(token_counts, "token")
+    track_extra = catalog.select("nkey", "id_track", "popularity", F.explode("extra").alias("token"))
     if weights is not None:
         found = found.join(weights, "token", "left").withColumn("w", F.coalesce("weight", F.lit(0.0)))
+        track_extra = track_extra.join(weights, "token", "left").withColumn("w", F.coalesce("weight", F.lit(0.0)))
     else:
-        found = found.withColumn("w", F.lit(1))
+        found = found.withColumn("w", F.lit(1.0))
+        track_extra = track_extra.withColumn("w", F.lit(1.0))
     anchors = (
         found.groupBy("nkey", "width")
         .agg(
@@ -112,31 +127,40 @@ def match_phrases(
             F.sum("w").alias("base"),
         )
         .filter(F.col("n_found") == F.col("width"))
-        .select("nkey", "anchor", "base")
+        .select("nkey", "width", "anchor", "base")
     )
 
+    # Candidate pairs through the anchor token, hot tokens salted.
     hot = F.broadcast(_hot_tokens(token_counts, rows_per_salt, max_hot))
     salted_phrases = phrase_tokens.join(hot, "token", "left").select(
-        "pkey",
+        "pid",
         "token",
         F.when(F.col("salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("pkey"), F.col("salts")))
+        .otherwise(F.pmod(F.col("pid.h1"), F.col("salts")))
         .cast("int")
         .alias("salt"),
     )
     salted_anchors = anchors.join(hot, anchors["anchor"] == hot["token"], "left").select(
         F.col("anchor").alias("token"),
         "nkey",
+        "width",
         "base",
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
     )
-    pairs = (
-        salted_phrases.join(salted_anchors, ["token", "salt"])
-        .select("pkey", "nkey", "base")
-        .filter(
-            F.forall(F.split("nkey", " "), lambda t: F.array_contains(F.split(F.col("pkey"), " "), t))
-        )
+    raw = salted_phrases.join(salted_anchors, ["token", "salt"]).select("pid", "nkey", "width", "base")
+
+    # Verification as hash joins: every title word must be one of the phrase's words.
+    present = phrase_tokens.withColumn("hit", F.lit(1))
+    checked = (
+        raw.filter(F.col("width") > 1)
+        .join(title_tokens.select("nkey", "token"), "nkey")
+        .join(present, ["pid", "token"], "left")
+        .groupBy("pid", "nkey", "width", "base")
+        .agg(F.count("hit").alias("hits"))
+        .filter(F.col("hits") == F.col("width"))
+        .select("pid", "nkey", "base")
     )
+    pairs = raw.filter(F.col("width") == 1).select("pid", "nkey", "base").unionByName(checked)
 
     # Best track of each title when artists add nothing: popularity, then the smaller id.
     title_best = catalog.groupBy("nkey").agg(
@@ -145,41 +169,41 @@ def match_phrases(
                 F.coalesce(-F.col("popularity"), F.lit(1)).alias("neg_pop"),
                 F.col("id_track"),
                 F.col("popularity"),
-                F.col("extra"),
             )
         ).alias("b")
-    ).select("nkey", "b.id_track", "b.popularity", "b.extra")
-    plain = pairs.join(title_best, "nkey").select("pkey", "nkey", "base", "id_track", "popularity", "extra")
-    if weights is None:
-        plain_bonus = F.size(F.array_intersect("extra", F.split("pkey", " ")))
-        plain = plain.withColumn("bonus", plain_bonus.cast("double"))
-    else:
-        shared = plain.select(
-            "pkey", "nkey", "id_track", F.explode(F.array_intersect("extra", F.split("pkey", " "))).alias("token")
-        ).join(weights, "token", "left")
-        bonus = shared.groupBy("pkey", "nkey", "id_track").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("bonus"))
-        plain = plain.join(bonus, ["pkey", "nkey", "id_track"], "left").withColumn(
-            "bonus", F.coalesce("bonus", F.lit(0.0))
-        )
-    plain = plain.select("pkey", "id_track", "popularity", (F.col("base") + F.col("bonus")).alias("score"))
-
-    # Tracks whose artist words occur in the phrase, found through the shared words only.
-    track_extra = catalog.select("nkey", "id_track", "popularity", F.explode("extra").alias("token"))
-    pair_tokens = pairs.select("pkey", "nkey", "base", F.explode(F.split("pkey", " ")).alias("token"))
-    shared = pair_tokens.join(track_extra, ["nkey", "token"])
-    if weights is not None:
-        shared = shared.join(weights, "token", "left").withColumn("w", F.coalesce("weight", F.lit(0.0)))
-    else:
-        shared = shared.withColumn("w", F.lit(1.0))
-    boosted = shared.groupBy("pkey", "nkey", "id_track", "popularity", "base").agg(F.sum("w").alias("bonus")).select(
-        "pkey", "id_track", "popularity", (F.col("base") + F.col("bonus")).alias("score")
+    ).select("nkey", "b.id_track", "b.popularity")
+    plain = pairs.join(title_best, "nkey").select("pid", "id_track", "popularity", F.col("base").alias("score"))
+
+    # Tracks whose artist words occur in the phrase. Per pair, walk whichever list is
+    # shorter: the phrase's words (looked up among the title's artist words) or the title's
+    # artist words (looked up among the phrase's words). Either way only shared words are
+    # emitted, and the work per pair is the smaller of the two lengths.
+    title_extra = track_extra.groupBy("nkey").agg(F.count(F.lit(1)).alias("tsize"))
+    sized = pairs.join(title_extra, "nkey").join(phrase_len, "pid")
+    by_phrase = (
+        sized.filter(F.col("plen") <= F.col("tsize"))
+        .select("pid", "nkey", "base")
+        .join(phrase_tokens, "pid")
+        .join(track_extra, ["nkey", "token"])
+    )
+    by_title = (
+        sized.filter(F.col("plen") > F.col("tsize"))
+        .select("pid", "nkey", "base")
+        .join(track_extra, "nkey")
+        .join(phrase_tokens, ["pid", "token"], "left_semi")
+    )
+    shared = by_phrase.select("pid", "id_track", "popularity", "base", "w").unionByName(
+        by_title.select("pid", "id_track", "popularity", "base", "w")
+    )
+    boosted = shared.groupBy("pid", "id_track", "popularity", "base").agg(F.sum("w").alias("bonus")).select(
+        "pid", "id_track", "popularity", (F.col("base") + F.col("bonus")).alias("score")
     )
 
     scored = plain.unionByName(boosted)
-    best = scored.groupBy("pkey").agg(
+    best = scored.groupBy("pid").agg(
         F.min(_rank_key(F.col("score"), F.col("popularity"), F.col("id_track"))).alias("r"),
     )
-    return best.select(
+    return best.join(keys, "pid").select(
         "pkey",
         F.col("r.id_track").alias("id_track"),
         (-F.col("r.neg_score")).alias("score"),
