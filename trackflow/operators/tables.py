@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackflow.schemas import BATCH_FIELDS, FACT, FACT_COLUMNS, TYPED_LINE
 
@@ -80,7 +81,7 @@ def high_water_mark(fact: DataFrame) -> DataFrame:
     return fact.agg(F.max("id_tweet").cast("bigint").alias("since_id"))
 
 
-def stamp_of(ts_col) -> F.Column:
+def stamp_of(ts_col: Column | str) -> Column:
     """A batch stamp ``yyyyMMddHHmmss`` of a timestamp, in the session zone (UTC)."""
     return F.date_format(ts_col, BATCH_STAMP)
 
@@ -101,8 +102,7 @@ def archive_batches(lines: DataFrame, root: str) -> None:
 
 def read_archive(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """The archive read back, ``batch`` as 14-digit text; a stamp range prunes partitions."""
-    schema = TYPED_LINE
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    df = spark.read.schema(TYPED_LINE).option("basePath", root).parquet(root)
     if first is not None:
         df = df.filter(F.col("batch") >= F.lit(first))
     if last is not None:
@@ -118,11 +118,13 @@ def to_batch_columns(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS).withColumnRenamed("text_tweet", "text")
 
 
-def write_batch_csv(fact: DataFrame, path: str, single_file: bool = True) -> None:
+def write_batch_csv(fact: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the batch file at ``path``: UTF-8, comma, header, 22 columns, quotes doubled.
 
-    A batch is at most one page of posts, so one output file is the natural unit; for large
-    inputs pass ``single_file=False`` to keep the write parallel.
+    The batch is a folder of part files, each with the header, written in parallel; read
+    it back as one dataset. ``single_file=True`` writes one part file, which is only right
+    for a bounded batch such as one fetched page (at most 100 posts): it goes through one
+    task.
     """
     out = to_batch_columns(fact)
     if single_file:
@@ -131,10 +133,10 @@ def write_batch_csv(fact: DataFrame, path: str, single_file: bool = True) -> Non
 
 
 def read_batch_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A written batch file read back with the fact schema; bad rows get a corrupt-record column."""
-    file_schema = FACT.__class__([
-        f if f.name != "text_tweet" else f.__class__("text", f.dataType, True) for f in FACT.fields
-    ])
+    """A written batch file read back with the fact schema, header skipped, bound by position."""
+    file_schema = T.StructType(
+        [f if f.name != "text_tweet" else T.StructField("text", f.dataType, True) for f in FACT.fields]
+    )
     df = spark.read.schema(file_schema).options(**CSV_READ_OPTIONS).csv(path)
     return df.withColumnRenamed("text", "text_tweet").select(*FACT_COLUMNS)
 

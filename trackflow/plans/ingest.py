@@ -143,7 +143,7 @@ def enrich_posts_batch_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "enrich_posts_batch")
     fact.write.mode("overwrite").parquet(f"{out}/fact")
     written = spark.read.parquet(f"{out}/fact")
-    write_batch_csv(written, f"{out}/batch_csv", single_file=True)
+    write_batch_csv(written, f"{out}/batch_csv")
     return written.select(*FACT_COLUMNS)
 
 

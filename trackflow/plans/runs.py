@@ -44,7 +44,7 @@ def run_page(spark: SparkSession, root: str, out: str, page_id: int | None = Non
     rows = spark.read.schema(FACT).parquet(f"{out}/batch_rows")
     if rows.isEmpty():
         return empty
-    write_batch_csv(rows, f"{out}/batch.csv")
+    write_batch_csv(rows, f"{out}/batch.csv", single_file=True)
 
     # A page holds at most 100 posts, so numbering its lines in one window is bounded.
     stamp = page["stamp"]
