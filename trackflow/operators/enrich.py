@@ -9,6 +9,7 @@ from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import parse_created_at, post_url
 from trackflow.operators.matching import match_tracks
 from trackflow.schemas import FACT, FEATURE_FIELDS, FEATURE_NAMES
+from trackflow.session import shared_dir
 from trackflow.sources.posts import nowplaying_posts, with_cleaned
 from trackflow.sources.responses import read_audio_features
 
@@ -36,9 +37,23 @@ def attach_features(matched: DataFrame, dimension: DataFrame) -> DataFrame:
     return matched.join(dim, "id_track", "left")
 
 
-def cleaned_nowplaying(posts: DataFrame) -> DataFrame:
-    """Distinct NowPlaying posts with their search phrase."""
-    return with_cleaned(nowplaying_posts(posts))
+PHRASE_COLUMNS = ["id", "id_text", "created_at", "author_id", "cleaned"]
+
+
+def cleaned_nowplaying(posts: DataFrame, materialize: bool = True) -> DataFrame:
+    """Distinct NowPlaying posts with their search phrase: id, id as landed, creation text,
+    author and phrase.
+
+    Several consumers read these rows (the matcher twice, the record assembly, daily
+    rates), each pruning other columns, so Spark could not share one computation. With
+    ``materialize`` the narrow rows are checkpointed once into the shared folder, which also
+    cuts the lineage back to the landed pages.
+    """
+    cleaned = with_cleaned(nowplaying_posts(posts)).select(*PHRASE_COLUMNS)
+    if not materialize:
+        return cleaned
+    shared_dir(posts.sparkSession)
+    return cleaned.checkpoint(eager=True)
 
 
 def assemble_fact(posts: DataFrame, matched: DataFrame, tracks: DataFrame, dimension: DataFrame) -> DataFrame:

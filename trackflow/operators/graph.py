@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackflow.session import shared_dir
+
 MAX_ROUNDS = 64
 
 
@@ -47,6 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``nodes`` has a column ``node``; ``edges`` has ``u, v``. Nodes without edges are their
     own component.
     """
+    shared_dir(edges.sparkSession)
     current = _undirected(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         star = _large_star(current).checkpoint(eager=True)

@@ -81,13 +81,16 @@ def _rank_key(score: Column, popularity: Column, id_track: Column) -> Column:
     )
 
 
-def _phrase_id(pkey: Column) -> Column:
+PID = ["h1", "h2"]
+
+
+def _phrase_id(pkey: Column) -> list[Column]:
     """A compact id of a phrase key: two 64-bit hashes of different inputs (128 bits).
 
-    Heavy joins carry this instead of the phrase text, which for long posts runs to
-    thousands of characters; the phrase key itself is only joined back at the end.
+    Heavy joins carry these two columns instead of the phrase text, which for long posts
+    runs to thousands of characters; the phrase key itself is only joined back at the end.
     """
-    return F.struct(F.xxhash64(pkey).alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), pkey)).alias("h2"))
+    return [F.xxhash64(pkey).alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), pkey)).alias("h2")]
 
 
 def match_phrases(
@@ -103,9 +106,9 @@ def match_phrases(
     ``weights`` (token, weight) replaces the default weight of 1 per token; tokens missing
     from it weigh 0. Returns ``pkey, id_track, score``.
     """
-    keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct().withColumn("pid", _phrase_id(F.col("pkey")))
-    phrase_tokens = keys.select("pid", F.explode(F.split("pkey", " ")).alias("token"))
-    phrase_len = keys.select("pid", F.size(F.split("pkey", " ")).alias("plen"))
+    keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct().select("pkey", *_phrase_id(F.col("pkey")))
+    phrase_tokens = keys.select(*PID, F.explode(F.split("pkey", " ")).alias("token"))
+    phrase_len = keys.select(*PID, F.size(F.split("pkey", " ")).alias("plen"))
     token_counts = phrase_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
     catalog = _catalog_tokens(tracks)
@@ -133,10 +136,10 @@ def match_phrases(
     # Candidate pairs through the anchor token, hot tokens salted.
     hot = F.broadcast(_hot_tokens(token_counts, rows_per_salt, max_hot))
     salted_phrases = phrase_tokens.join(hot, "token", "left").select(
-        "pid",
+        *PID,
         "token",
         F.when(F.col("salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.col("pid.h1"), F.col("salts")))
+        .otherwise(F.pmod(F.col("h1"), F.col("salts")))
         .cast("int")
         .alias("salt"),
     )
@@ -147,20 +150,20 @@ def match_phrases(
         "base",
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
     )
-    raw = salted_phrases.join(salted_anchors, ["token", "salt"]).select("pid", "nkey", "width", "base")
+    raw = salted_phrases.join(salted_anchors, ["token", "salt"]).select(*PID, "nkey", "width", "base")
 
     # Verification as hash joins: every title word must be one of the phrase's words.
     present = phrase_tokens.withColumn("hit", F.lit(1))
     checked = (
         raw.filter(F.col("width") > 1)
         .join(title_tokens.select("nkey", "token"), "nkey")
-        .join(present, ["pid", "token"], "left")
-        .groupBy("pid", "nkey", "width", "base")
+        .join(present, [*PID, "token"], "left")
+        .groupBy(*PID, "nkey", "width", "base")
         .agg(F.count("hit").alias("hits"))
         .filter(F.col("hits") == F.col("width"))
-        .select("pid", "nkey", "base")
+        .select(*PID, "nkey", "base")
     )
-    pairs = raw.filter(F.col("width") == 1).select("pid", "nkey", "base").unionByName(checked)
+    pairs = raw.filter(F.col("width") == 1).select(*PID, "nkey", "base").unionByName(checked)
 
     # Best track of each title when artists add nothing: popularity, then the smaller id.
     title_best = catalog.groupBy("nkey").agg(
@@ -172,38 +175,38 @@ def match_phrases(
             )
         ).alias("b")
     ).select("nkey", "b.id_track", "b.popularity")
-    plain = pairs.join(title_best, "nkey").select("pid", "id_track", "popularity", F.col("base").alias("score"))
+    plain = pairs.join(title_best, "nkey").select(*PID, "id_track", "popularity", F.col("base").alias("score"))
 
     # Tracks whose artist words occur in the phrase. Per pair, walk whichever list is
     # shorter: the phrase's words (looked up among the title's artist words) or the title's
     # artist words (looked up among the phrase's words). Either way only shared words are
     # emitted, and the work per pair is the smaller of the two lengths.
     title_extra = track_extra.groupBy("nkey").agg(F.count(F.lit(1)).alias("tsize"))
-    sized = pairs.join(title_extra, "nkey").join(phrase_len, "pid")
+    sized = pairs.join(title_extra, "nkey").join(phrase_len, PID)
     by_phrase = (
         sized.filter(F.col("plen") <= F.col("tsize"))
-        .select("pid", "nkey", "base")
-        .join(phrase_tokens, "pid")
+        .select(*PID, "nkey", "base")
+        .join(phrase_tokens, PID)
         .join(track_extra, ["nkey", "token"])
     )
     by_title = (
         sized.filter(F.col("plen") > F.col("tsize"))
-        .select("pid", "nkey", "base")
+        .select(*PID, "nkey", "base")
         .join(track_extra, "nkey")
-        .join(phrase_tokens, ["pid", "token"], "left_semi")
+        .join(phrase_tokens, [*PID, "token"], "left_semi")
     )
-    shared = by_phrase.select("pid", "id_track", "popularity", "base", "w").unionByName(
-        by_title.select("pid", "id_track", "popularity", "base", "w")
+    shared = by_phrase.select(*PID, "id_track", "popularity", "base", "w").unionByName(
+        by_title.select(*PID, "id_track", "popularity", "base", "w")
     )
-    boosted = shared.groupBy("pid", "id_track", "popularity", "base").agg(F.sum("w").alias("bonus")).select(
-        "pid", "id_track", "popularity", (F.col("base") + F.col("bonus")).alias("score")
+    boosted = shared.groupBy(*PID, "id_track", "popularity", "base").agg(F.sum("w").alias("bonus")).select(
+        *PID, "id_track", "popularity", (F.col("base") + F.col("bonus")).alias("score")
     )
 
     scored = plain.unionByName(boosted)
-    best = scored.groupBy("pid").agg(
+    best = scored.groupBy(*PID).agg(
         F.min(_rank_key(F.col("score"), F.col("popularity"), F.col("id_track"))).alias("r"),
     )
-    return best.join(keys, "pid").select(
+    return best.join(keys, PID).select(
         "pkey",
         F.col("r.id_track").alias("id_track"),
         (-F.col("r.neg_score")).alias("score"),

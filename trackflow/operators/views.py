@@ -32,6 +32,7 @@ from trackflow.schemas import (
     OPTIONAL_DISPLAY,
     PERCENT_FEATURES,
 )
+from trackflow.session import shared_dir
 
 PAGE_SIZES = (10, 25, 50, 100)
 TOP_K_SIZES = (5, 10, 15, 20)
@@ -128,6 +129,7 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "row_no") -> Data
     layout is fixed, each partition's size is counted (one small row per partition) and the
     running offsets are broadcast back.
     """
+    shared_dir(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

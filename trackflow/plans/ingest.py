@@ -16,7 +16,8 @@ from trackflow.operators.enrich import attach_features, cleaned_nowplaying, enri
 from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.operators.tables import write_batch_csv
 from trackflow.schemas import FACT_COLUMNS, FEATURE_NAMES
-from trackflow.session import run_dir, use_utc
+from trackflow.operators.lookups import id_batches
+from trackflow.session import run_dir, shared_dir, use_utc
 from trackflow.sources import landed
 from trackflow.sources.posts import filter_hashtag, filter_since, newest_posts, one_per_post, with_cleaned
 from trackflow.sources.responses import (
@@ -224,9 +225,6 @@ def search_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 def track_id_batches_job(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
     """Distinct matched track ids as comma-joined request lists of at most ``size``."""
-    from trackflow.operators.lookups import id_batches
-    from trackflow.session import shared_dir
-
     shared_dir(spark)
     matched = match_tracks(cleaned_nowplaying(_posts(spark, root)), landed.read_tracks(spark, root))
     return id_batches(matched.select("id_track"), size)

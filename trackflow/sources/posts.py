@@ -5,7 +5,7 @@ A post may land on several pages and as exact copies; rows with one id are the s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.text import clean_text, entity_spans, parse_created_at, post_id
@@ -24,19 +24,15 @@ def one_per_post(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per post id, typed as a 64-bit integer, with the chosen columns of its first page.
 
     All rows of one id carry the same post, so taking the smallest page is only for a
-    deterministic pick. ``min_by`` aggregates map-side, so a hot id never lands whole on one
-    task.
+    deterministic pick. ``row_number() = 1`` is planned with a partial group limit before
+    the shuffle, so the copies of a hot id are cut to one per task on the map side.
     """
     cols = [c for c in columns if c not in ("id", "page_id")]
     keyed = posts.select(post_id("id").alias("id"), "page_id", *cols)
     if not cols:
         return keyed.groupBy("id").agg(F.min("page_id").alias("page_id"))
-    picked = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("page_id")).alias("p")
-    return (
-        keyed.groupBy("id")
-        .agg(F.min("page_id").alias("page_id"), picked)
-        .select("id", "page_id", *[F.col(f"p.{c}").alias(c) for c in cols])
-    )
+    first = Window.partitionBy("id").orderBy(F.col("page_id").asc())
+    return keyed.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1").drop("_rn")
 
 
 def nowplaying_posts(posts: DataFrame, tag: str = NOWPLAYING_TAG) -> DataFrame:
