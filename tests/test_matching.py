@@ -78,3 +78,25 @@ def test_ties_blank_phrases_and_artist_bonus(spark):
     )
     got = {r.id_tweet: (r.id_track, r.score) for r in match_tracks(posts, tracks).collect()}
     assert got == {1: ("t4", 2), 2: ("t3", 3), 5: ("t6", 1), 6: ("t4", 1)}
+
+
+def test_candidate_counts_equal_brute_force(spark, small):
+    from trackflow.plans.audits import phrase_candidate_counts_job
+
+    tracks = pq.read_table(f"{small}/tracks.parquet").to_pylist()
+    titles = {}
+    for t in tracks:
+        name = frozenset(_tokens(t["name"]))
+        if name:
+            titles[name] = titles.get(name, 0) + 1
+    got = phrase_candidate_counts_job(spark, small).collect()
+    assert got
+    for r in got:
+        words = set(r.phrase.split(" "))
+        qualifying = [n for n in titles if n <= words]
+        assert r.words == len(words)
+        assert r.candidate_titles == len(qualifying)
+        assert r.candidate_tracks == sum(titles[n] for n in qualifying)
+    cleaned = cleaned_nowplaying(landed.read_posts(spark, small))
+    nonblank = [c for c in (r.cleaned for r in cleaned.collect()) if _tokens(c)]
+    assert sum(r.posts for r in got) == len(nonblank)

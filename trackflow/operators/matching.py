@@ -26,6 +26,8 @@ Plan, built so the work grows with the real candidates and not with catalog time
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,18 +95,27 @@ def _phrase_id(pkey: Column) -> list[Column]:
     return [F.xxhash64(pkey).alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), pkey)).alias("h2")]
 
 
-def match_phrases(
+class Candidates(NamedTuple):
+    """The verified (phrase, title) pairs and the tables the scoring reuses."""
+
+    keys: DataFrame
+    phrase_tokens: DataFrame
+    phrase_len: DataFrame
+    catalog: DataFrame
+    track_extra: DataFrame
+    pairs: DataFrame
+
+
+def candidates(
     phrases: DataFrame,
     tracks: DataFrame,
     weights: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
     max_hot: int = MAX_HOT_TOKENS,
-) -> DataFrame:
-    """Best track per distinct phrase key.
+) -> Candidates:
+    """Every (distinct phrase, title) pair whose title words all occur in the phrase.
 
-    ``phrases`` has a ``pkey`` column (see :func:`phrase_key`), duplicates allowed.
-    ``weights`` (token, weight) replaces the default weight of 1 per token; tokens missing
-    from it weigh 0. Returns ``pkey, id_track, score``.
+    ``pairs`` has the phrase id, ``nkey`` and ``base``, the weight of the title's words.
     """
     keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct().select("pkey", *_phrase_id(F.col("pkey")))
     phrase_tokens = keys.select(*PID, F.explode(F.split("pkey", " ")).alias("token"))
@@ -164,6 +175,25 @@ def match_phrases(
         .select(*PID, "nkey", "base")
     )
     pairs = raw.filter(F.col("width") == 1).select(*PID, "nkey", "base").unionByName(checked)
+    return Candidates(keys, phrase_tokens, phrase_len, catalog, track_extra, pairs)
+
+
+def match_phrases(
+    phrases: DataFrame,
+    tracks: DataFrame,
+    weights: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+    max_hot: int = MAX_HOT_TOKENS,
+) -> DataFrame:
+    """Best track per distinct phrase key.
+
+    ``phrases`` has a ``pkey`` column (see :func:`phrase_key`), duplicates allowed.
+    ``weights`` (token, weight) replaces the default weight of 1 per token; tokens missing
+    from it weigh 0. Returns ``pkey, id_track, score``.
+    """
+    keys, phrase_tokens, phrase_len, catalog, track_extra, pairs = candidates(
+        phrases, tracks, weights, rows_per_salt, max_hot
+    )
 
     # Best track of each title when artists add nothing: popularity, then the smaller id.
     title_best = catalog.groupBy("nkey").agg(
@@ -237,3 +267,21 @@ def match_tracks(cleaned_posts: DataFrame, tracks: DataFrame, **salting) -> Data
     return matched.select(
         F.col("id").alias("id_tweet"), "id_track", F.col("score").cast("int").alias("score")
     )
+
+
+def candidate_counts(phrases: DataFrame, tracks: DataFrame, **salting) -> DataFrame:
+    """Per distinct phrase key: its number of words and of catalog titles and tracks that qualify.
+
+    A diagnostic for the matcher's cost, which grows with qualifying titles per phrase.
+    """
+    found = candidates(phrases, tracks, **salting)
+    per_title = found.catalog.groupBy("nkey").agg(F.count(F.lit(1)).alias("tracks"))
+    per_phrase = found.pairs.join(per_title, "nkey").groupBy(*PID).agg(
+        F.count(F.lit(1)).alias("candidate_titles"), F.sum("tracks").alias("candidate_tracks")
+    )
+    return found.keys.join(per_phrase, PID, "left").select(
+        "pkey",
+        F.size(F.split("pkey", " ")).alias("words"),
+        F.coalesce("candidate_titles", F.lit(0)).cast("bigint").alias("candidate_titles"),
+        F.coalesce("candidate_tracks", F.lit(0)).cast("bigint").alias("candidate_tracks"),
+    )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackflow.operators import analytics, sketches
 from trackflow.operators.enrich import cleaned_nowplaying, feature_dimension
 from trackflow.operators.graph import artist_components
-from trackflow.operators.matching import match_tracks
+from trackflow.operators.matching import candidate_counts, match_tracks, phrase_key
 from trackflow.operators.rerank import tfidf_match
 from trackflow.operators.stopwords import remove_stop_words
 from trackflow.operators.views import display_rows
@@ -95,6 +96,18 @@ def remove_stop_words_job(spark: SparkSession, root: str) -> DataFrame:
     return remove_stop_words(cleaned.select("id", "cleaned"), "cleaned")
 
 
+def phrase_candidate_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct NowPlaying phrase: words, posts sharing it, and qualifying catalog titles
+    and tracks. Long phrases that qualify many titles are what makes matching expensive."""
+    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root))
+    keyed = cleaned.select(phrase_key("cleaned").alias("pkey")).filter(F.col("pkey") != "")
+    posts = keyed.groupBy("pkey").agg(F.count(F.lit(1)).alias("posts"))
+    counts = candidate_counts(keyed, landed.read_tracks(spark, root))
+    return counts.join(posts, "pkey").select(
+        F.col("pkey").alias("phrase"), "words", "posts", "candidate_titles", "candidate_tracks"
+    )
+
+
 # ---------------------------------------------------------------- the fact table
 
 
