@@ -120,7 +120,7 @@ def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
     return high_water_mark(fact_from_history(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _INT = "'[+-]?[0-9]+'"
 _NUM = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"

@@ -230,7 +230,7 @@ def track_id_batches_job(spark: SparkSession, root: str, size: int = 100) -> Dat
     return id_batches(matched.select("id_track"), size)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 #
 # The same results stated in DuckDB SQL over the landed tables registered as views under
 # their names; the tests compare the jobs with them.
