@@ -36,3 +36,16 @@ def test_cursor_filter_reaches_no_udf(spark, small):
     posts = one_per_post(landed.read_posts(spark, small), "text")
     text = plan(filter_since(posts, "1750000000000000000"))
     assert "PythonUDF" not in text
+
+
+def test_archive_range_prunes_partitions(spark, scratch):
+    from trackflow.operators.tables import archive_batches, read_archive
+    from trackflow.plans.history import typed_lines
+
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    archive_batches(typed_lines(spark, root), f"{scratch}/archive")
+    text = plan(read_archive(spark, f"{scratch}/archive", "20231101000000", "20231130235959"))
+    filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "20231101000000" in filters and "20231130235959" in filters
