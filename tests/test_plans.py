@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from trackflow.operators.enrich import enrich_posts
 from trackflow.operators.views import display_rows, top_k
 from trackflow.plans.history import fact_from_history
@@ -42,8 +44,6 @@ def test_archive_range_prunes_partitions(spark, scratch):
     from trackflow.operators.tables import archive_batches, read_archive
     from trackflow.plans.history import typed_lines
 
-    import os
-
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     archive_batches(typed_lines(spark, root), f"{scratch}/archive")
     text = plan(read_archive(spark, f"{scratch}/archive", "20231101000000", "20231130235959"))
