@@ -115,11 +115,14 @@ def candidates(
 ) -> Candidates:
     """Every (distinct phrase, title) pair whose title words all occur in the phrase.
 
-    ``pairs`` has the phrase id, ``nkey`` and ``base``, the weight of the title's words.
+    ``pairs`` has the phrase id, its word count ``plen``, ``nkey``, ``base`` (the weight of the
+    title's words), the title's best track ignoring artists and ``tsize``, its artist-word count.
     """
     keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct().select("pkey", *_phrase_id(F.col("pkey")))
-    phrase_tokens = keys.select(*PID, F.explode(F.split("pkey", " ")).alias("token"))
-    phrase_len = keys.select(*PID, F.size(F.split("pkey", " ")).alias("plen"))
+    phrase_tokens = keys.select(
+        *PID, F.size(F.split("pkey", " ")).alias("plen"), F.explode(F.split("pkey", " ")).alias("token")
+    )
+    phrase_len = phrase_tokens.select(*PID, "plen").distinct()
     token_counts = phrase_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
     catalog = _catalog_tokens(tracks)
@@ -143,11 +146,31 @@ def candidates(
         .filter(F.col("n_found") == F.col("width"))
         .select("nkey", "width", "anchor", "base")
     )
+    # Title-level facts ride along with each pair, so no later join of the pair table needs
+    # them: the best track ignoring artists (popularity, then the smaller id) and how many
+    # artist words the title's tracks add.
+    title_best = catalog.groupBy("nkey").agg(
+        F.min(
+            F.struct(
+                F.coalesce(-F.col("popularity"), F.lit(1)).alias("neg_pop"),
+                F.col("id_track"),
+                F.col("popularity"),
+            )
+        ).alias("b")
+    ).select("nkey", F.col("b.id_track").alias("best_id"), F.col("b.popularity").alias("best_pop"))
+    title_extra = track_extra.groupBy("nkey").agg(F.count(F.lit(1)).alias("tsize"))
+    anchors = (
+        anchors.join(title_best, "nkey")
+        .join(title_extra, "nkey", "left")
+        .withColumn("tsize", F.coalesce("tsize", F.lit(0)))
+    )
+    carried = ["nkey", "width", "base", "best_id", "best_pop", "tsize"]
 
     # Candidate pairs through the anchor token, hot tokens salted.
     hot = F.broadcast(_hot_tokens(token_counts, rows_per_salt, max_hot))
     salted_phrases = phrase_tokens.join(hot, "token", "left").select(
         *PID,
+        "plen",
         "token",
         F.when(F.col("salts").isNull(), F.lit(0))
         .otherwise(F.pmod(F.col("h1"), F.col("salts")))
@@ -156,25 +179,23 @@ def candidates(
     )
     salted_anchors = anchors.join(hot, anchors["anchor"] == hot["token"], "left").select(
         F.col("anchor").alias("token"),
-        "nkey",
-        "width",
-        "base",
+        *carried,
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
     )
-    raw = salted_phrases.join(salted_anchors, ["token", "salt"]).select(*PID, "nkey", "width", "base")
+    raw = salted_phrases.join(salted_anchors, ["token", "salt"]).select(*PID, "plen", *carried)
 
     # Verification as hash joins: every title word must be one of the phrase's words.
-    present = phrase_tokens.withColumn("hit", F.lit(1))
+    present = phrase_tokens.select(*PID, "token", F.lit(1).alias("hit"))
     checked = (
         raw.filter(F.col("width") > 1)
         .join(title_tokens.select("nkey", "token"), "nkey")
         .join(present, [*PID, "token"], "left")
-        .groupBy(*PID, "nkey", "width", "base")
+        .groupBy(*PID, "plen", *carried)
         .agg(F.count("hit").alias("hits"))
         .filter(F.col("hits") == F.col("width"))
-        .select(*PID, "nkey", "base")
+        .select(*PID, "plen", *carried)
     )
-    pairs = raw.filter(F.col("width") == 1).select(*PID, "nkey", "base").unionByName(checked)
+    pairs = raw.filter(F.col("width") == 1).unionByName(checked)
     return Candidates(keys, phrase_tokens, phrase_len, catalog, track_extra, pairs)
 
 
@@ -195,35 +216,26 @@ def match_phrases(
         phrases, tracks, weights, rows_per_salt, max_hot
     )
 
-    # Best track of each title when artists add nothing: popularity, then the smaller id.
-    title_best = catalog.groupBy("nkey").agg(
-        F.min(
-            F.struct(
-                F.coalesce(-F.col("popularity"), F.lit(1)).alias("neg_pop"),
-                F.col("id_track"),
-                F.col("popularity"),
-            )
-        ).alias("b")
-    ).select("nkey", "b.id_track", "b.popularity")
-    plain = pairs.join(title_best, "nkey").select(*PID, "id_track", "popularity", F.col("base").alias("score"))
+    plain = pairs.select(
+        *PID, F.col("best_id").alias("id_track"), F.col("best_pop").alias("popularity"), F.col("base").alias("score")
+    )
 
     # Tracks whose artist words occur in the phrase. Per pair, walk whichever list is
     # shorter: the phrase's words (looked up among the title's artist words) or the title's
     # artist words (looked up among the phrase's words). Either way only shared words are
     # emitted, and the work per pair is the smaller of the two lengths.
-    title_extra = track_extra.groupBy("nkey").agg(F.count(F.lit(1)).alias("tsize"))
-    sized = pairs.join(title_extra, "nkey").join(phrase_len, PID)
+    sized = pairs.filter(F.col("tsize") > 0)
     by_phrase = (
         sized.filter(F.col("plen") <= F.col("tsize"))
         .select(*PID, "nkey", "base")
-        .join(phrase_tokens, PID)
+        .join(phrase_tokens.select(*PID, "token"), PID)
         .join(track_extra, ["nkey", "token"])
     )
     by_title = (
         sized.filter(F.col("plen") > F.col("tsize"))
         .select(*PID, "nkey", "base")
         .join(track_extra, "nkey")
-        .join(phrase_tokens, [*PID, "token"], "left_semi")
+        .join(phrase_tokens.select(*PID, "token"), [*PID, "token"], "left_semi")
     )
     shared = by_phrase.select(*PID, "id_track", "popularity", "base", "w").unionByName(
         by_title.select(*PID, "id_track", "popularity", "base", "w")
