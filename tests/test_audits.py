@@ -125,3 +125,26 @@ def test_artist_averages(spark, small, metric):
             assert abs(got[a][1] - sum(vals) / len(vals)) < 1e-6
         else:
             assert got[a][1] is None
+
+
+def test_artist_weekly_mentions(spark, small):
+    matched = ingest.match_tracks_job(spark, small).toPandas()
+    posts = _table(small, "posts")
+    created = {int(i): _iso(c) for i, c in zip(posts["id"], posts["created_at"])}
+    tracks = _table(small, "tracks")
+    credits = {t.id_track: {a["id"] for a in t.artists if a["id"] is not None} for t in tracks.itertuples()}
+    counts = collections.Counter()
+    for pid, tid in zip(matched["id_tweet"], matched["id_track"]):
+        c = created.get(int(pid))
+        if c is None:
+            continue
+        week = (c - dt.timedelta(days=c.weekday())).date()
+        for a in credits[tid]:
+            counts[(a, week)] += 1
+    got = {(r.artist_id, r.week): (r.posts, r.previous_posts, r.change)
+           for r in audits.artist_weekly_mentions_job(spark, small).collect()}
+    expected = {}
+    for (a, week), n in counts.items():
+        prev = counts.get((a, week - dt.timedelta(days=7)), 0)
+        expected[(a, week)] = (n, prev, n - prev)
+    assert got == expected

@@ -219,3 +219,34 @@ def missing_feature_tracks(matched: DataFrame, dimension: DataFrame, features: D
         F.col("any_ok").isNotNull().alias("requested"),
         (F.col("any_ok").isNotNull() & (F.col("any_ok") == 0)).alias("failed_only"),
     )
+
+
+def artist_weekly_mentions(posts: DataFrame, matched: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Matched posts per credited artist and UTC week (Monday start), with the week before.
+
+    A post counts once per distinct artist id of its matched track; posts without a
+    parseable time are left out. ``previous_posts`` is the same artist's count for the
+    seven days before (0 when none), found by joining the counts to themselves shifted by
+    a week, so no artist's history is gathered into one window.
+    """
+    weeks = posts.select(
+        F.col("id").alias("id_tweet"), F.to_date(F.date_trunc("week", parse_created_at("created_at"))).alias("week")
+    ).filter(F.col("week").isNotNull())
+    credits = tracks.select("id_track", F.explode(F.coalesce("artists", F.array())).alias("a")).select(
+        "id_track", F.col("a.id").alias("artist_id")
+    ).filter(F.col("artist_id").isNotNull()).distinct()
+    per_post = matched.select("id_tweet", "id_track").join(credits, "id_track").join(weeks, "id_tweet").select(
+        "artist_id", "week", "id_tweet"
+    ).distinct()
+    counts = per_post.groupBy("artist_id", "week").agg(F.count(F.lit(1)).alias("posts"))
+    before = counts.select(
+        "artist_id", F.date_add("week", 7).alias("week"), F.col("posts").alias("previous_posts")
+    )
+    joined = counts.join(before, ["artist_id", "week"], "left").fillna(0, subset=["previous_posts"])
+    return joined.select(
+        "artist_id",
+        "week",
+        F.col("posts").cast("bigint").alias("posts"),
+        F.col("previous_posts").cast("bigint").alias("previous_posts"),
+        (F.col("posts") - F.col("previous_posts")).cast("bigint").alias("change"),
+    )

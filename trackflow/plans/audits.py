@@ -52,6 +52,12 @@ def track_mention_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.track_mention_counts(posts, matched, tracks)
 
 
+def artist_weekly_mentions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Matched posts per artist and week, with the change from the week before."""
+    posts, tracks, matched = _matched(spark, root)
+    return analytics.artist_weekly_mentions(posts, matched, tracks)
+
+
 def top_artists_by_mentions_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The artists named on the most matched posts."""
     _, tracks, matched = _matched(spark, root)
