@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm import substrings
+from trackflow.llm import setjoin, substrings
 
 #: One or more of these characters part two words.
 GAPS = r"[\x20\x09-\x0D]+"
@@ -26,3 +26,9 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = substrings.remove_repeated_passages(docs, length=35)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), GAPS, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: distinct 3-word shingles and the smallest id reachable over pairs that share 90% of them."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    return setjoin.near_duplicates(docs, shingle=3, percent=90).select("doc_id", "n_shingles", "component_id")
