@@ -7,10 +7,13 @@ digests that two runs can be compared by.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm import setjoin, substrings
+from trackflow.llm import bytebpe, licenses, linerules, mixing, quality, setjoin, substrings, tokenfiles, topk, toxicity
+from trackflow.session import run_dir
 
 #: One or more of these characters part two words.
 GAPS = r"[\x20\x09-\x0D]+"
@@ -32,3 +35,79 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Per document: distinct 3-word shingles and the smallest id reachable over pairs that share 90% of them."""
     docs = _documents(spark, root).select("doc_id", "text")
     return setjoin.near_duplicates(docs, shingle=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def held_out(key: str, folds: int, fold: int) -> Column:
+    """Whether a row's labels are kept from learning, by the checksum of its id as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
+
+
+def _labelled(spark: SparkSession, root: str, label: str, held: Column) -> DataFrame:
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~held).select("doc_id", F.col(label).alias("label"))
+    return _documents(spark, root).select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "key")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the chance that it is good text, learned from three of four labelled rows."""
+    held = held_out("doc_id", 4, 2)
+    model = quality.fit(_labelled(spark, root, "quality", held))
+    scored = _documents(spark, root).select("doc_id", held.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the chance that it is toxic, learned from four of five labelled rows."""
+    held = held_out("doc_id", 5, 0)
+    model = toxicity.fit(_labelled(spark, root, "toxic", held))
+    scored = _documents(spark, root).select("doc_id", held.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def greatest_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each 20th vector's 20 greatest inner products with others, on components in 64ths."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").filter(finite).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    return topk.nearest(vectors, "id % 20 = 0", k=20).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("bigint").alias("score")
+    )
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and the words that the mix takes of it."""
+    docs = _documents(spark, root).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix(docs, F.col("size")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, from written token files: its place, number of ids and their checksum."""
+    path = run_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenfiles.write_token_files(_documents(spark, root), path, tokenizer, end_id=1)
+    return tokenfiles.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("bigint").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: number and digest of its byte-level BPE ids, and the digest of what they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    rows = bytebpe.encode_documents(_documents(spark, root).select("doc_id", "text"), ranks)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bytebpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def judged_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: counts for the quality rules, whether these fail, and whether it is kept in the end."""
+    docs = _documents(spark, root).select("doc_id", "source", "text")
+    return linerules.judge(docs).select("doc_id", *linerules.COUNTS, "base_failed", "kept")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the licence notices found in it."""
+    return licenses.find_licenses(_documents(spark, root)).select("doc_id", "licenses")

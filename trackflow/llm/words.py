@@ -113,19 +113,31 @@ def chunks(column: pa.Array, cuts: np.ndarray | None = None) -> Iterator[tuple[i
         at = to
 
 
-def scan(column: pa.Array, values: np.ndarray = WORDS) -> Words:
+#: ASCII characters that are neither letters, digits, white space nor control characters.
+SIGNS = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+#: ASCII letters and digits.
+PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+
+
+def scan(column: pa.Array, values: np.ndarray = WORDS, part_signs: bool = False) -> Words:
     """Find and hash the words of every text; ``values`` says which bytes end a word."""
     data, offsets = text_bytes(column)
-    return scan_bytes(data, offsets, values)
+    return scan_bytes(data, offsets, values, part_signs)
 
 
-def scan_bytes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORDS) -> Words:
+def scan_bytes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORDS, part_signs: bool = False) -> Words:
+    """As scan(); with part_signs, a word also ends where one of SIGNS follows one of PLAIN."""
     n = len(data)
     value = values[data]
     inside = value != 0
     begin, end = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
+    if part_signs:
+        sign = SIGNS[data]
+        border = sign[1:] & PLAIN[data[:-1]]
+        begin[1:] |= border
+        end[:-1] |= border
     borders = offsets[1:-1]
     borders = borders[(borders > 0) & (borders < n)]
     begin[borders] = inside[borders]
@@ -164,12 +176,10 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
 
 
 def unique_by_text(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, hash) pairs, ordered by text, then hash."""
-    order = np.lexsort((hashes, texts))
-    texts, hashes = texts[order], hashes[order]
-    new = np.ones(len(texts), bool)
-    new[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
-    return texts[new], hashes[new]
+    """Distinct (text, hash) pairs, ordered by text, then hash; hashes of less than 40 bits."""
+    keys = np.sort(texts.astype(_U64) << _U64(40) | hashes)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+    return (keys >> _U64(40)).astype(np.int64), keys & _U64((1 << 40) - 1)
 
 
 def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -179,3 +189,43 @@ def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     at = np.searchsorted(ordered, values)
     at[at == len(ordered)] = 0
     return ordered[at] == values
+
+
+#: A value for every byte, white space too.
+_EVERY_BYTE = mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
+
+
+def character_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``length`` characters of each text: (text, hash); only the upper hash bits are well mixed."""
+    begin = np.flatnonzero((data & 0xC0) != 0x80)
+    if len(begin) < length:
+        return np.zeros(0, np.int64), np.zeros(0, _U64)
+    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(begin, offsets)))
+    ends = np.append(begin, len(data))[length:]
+    hashes = _stretches(_EVERY_BYTE[data] * _power(_BASE, len(data)), begin[: len(ends)], ends) * _U64(0xD6E8FEB86659FD93)
+    inside = texts[: len(ends)] == texts[length - 1 :]
+    return texts[: len(ends)][inside], hashes[inside]
+
+
+def stems(words: Words, values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``length`` characters of each longer word: (index of the word, hash)."""
+    begin = np.flatnonzero((words.data & 0xC0) != 0x80)
+    place = np.searchsorted(begin, words.starts) + length
+    ends = np.append(begin, len(words.data))[np.minimum(place, len(begin))]
+    longer = np.flatnonzero(ends < words.ends)
+    value = values[words.data] * _power(_BASE, len(words.data))
+    return longer, mix(_stretches(value, words.starts[longer], ends[longer]) + _U64(length))
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each data[start:end], white space counting like any byte."""
+    return mix(_stretches(_EVERY_BYTE[data] * _power(_BASE, len(data)), starts, ends))
+
+
+def prefix_sums(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of bytes: sums and inverse such that mix((sums[:, end] - sums[:, start]) * inverse[start])
+    is the stretch_hashes() value of bytes start to end."""
+    n, width = rows.shape
+    sums = np.zeros((n, width + 1), _U64)
+    np.cumsum(_EVERY_BYTE[rows] * _power(_BASE, width), axis=1, out=sums[:, 1:])
+    return sums, _power(pow(_BASE, -1, 1 << 64), width + 1)
