@@ -14,7 +14,8 @@ from __future__ import annotations
 import base64
 import functools
 from array import array
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from trackflow.llm.words import mix, prefix_sums, stretch_hashes, text_bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of a piece up to which its table is filled side by side with others.
 LONG = 40
+SIDE_BY_SIDE = 1 << 13
 #: Encoded pieces that a worker remembers before it starts anew.
 REMEMBERED = 600_000
 
@@ -173,12 +175,19 @@ def encode_pieces(words: Vocabulary, pieces: list[bytes]) -> list[bytes]:
             out[i] = np.array(Prefixes(words, piece).ids(), np.int32).tobytes()
         else:
             short.append(i)
-    if not short:
-        return out
     short.sort(key=lambda i: -len(pieces[i]))
-    sizes = np.array([len(pieces[i]) for i in short])
-    longest, n = int(sizes[0]), len(short)
-    data = np.frombuffer(b"".join(pieces[i].ljust(longest, b"\0") for i in short), np.uint8).reshape(n, longest)
+    for at in range(0, len(short), SIDE_BY_SIDE):
+        some = short[at : at + SIDE_BY_SIDE]
+        for i, ids in zip(some, _fill(words, [pieces[i] for i in some]), strict=True):
+            out[i] = ids
+    return out
+
+
+def _fill(words: Vocabulary, pieces: list[bytes]) -> list[bytes]:
+    """The ids of pieces ordered from long to short."""
+    sizes = np.array([len(piece) for piece in pieces])
+    longest, n = int(sizes[0]), len(pieces)
+    data = np.frombuffer(b"".join(piece.ljust(longest, b"\0") for piece in pieces), np.uint8).reshape(n, longest)
     sums, inverse = prefix_sums(data)
     last = np.zeros((n, longest + 1), np.int64)
     for end in range(1, longest + 1):
@@ -204,9 +213,15 @@ def encode_pieces(words: Vocabulary, pieces: list[bytes]) -> list[bytes]:
         left, at = left[at > 0], at[at > 0]
     ids = last[met].astype(np.int32).tobytes()
     ends = (4 * np.cumsum(met.sum(1))).tolist()
-    for i, a, b in zip(short, [0, *ends], ends, strict=False):
-        out[i] = ids[a:b]
-    return out
+    return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
+class _Numbers(dict):
+    """Numbers pieces from 0 in the order they are first asked for."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
 
 
 class _Pieces:
@@ -214,15 +229,19 @@ class _Pieces:
 
     def __init__(self, words: Vocabulary):
         self.words = words
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.ids = array("i")
         self.ends = array("q", [0])
 
-    def learn(self, pieces: list[str]) -> None:
-        for piece, ids in zip(pieces, encode_pieces(self.words, [p.encode() for p in pieces]), strict=True):
-            self.known[piece] = len(self.ends) - 1
+    def numbers(self, pieces: Iterable[str]) -> list[int]:
+        """The number of each piece; new ones are encoded."""
+        before = len(self.known)
+        numbers = list(map(self.known.__getitem__, pieces))
+        new = [piece.encode() for piece in islice(self.known, before, None)]
+        for ids in encode_pieces(self.words, new):
             self.ids.frombytes(ids)
             self.ends.append(len(self.ids))
+        return numbers
 
 
 _workers: dict[int, _Pieces] = {}
@@ -234,10 +253,7 @@ def _encoded(texts: pa.Array, words: Vocabulary) -> pa.Array:
         have = _workers[id(words)] = _Pieces(words)
     found = [words.split.findall(text or "") for text in texts.to_pylist()]
     counts = [len(row) for row in found]
-    places = list(map(have.known.get, chain.from_iterable(found)))
-    if None in places:
-        have.learn(list({p for p, at in zip(chain.from_iterable(found), places, strict=True) if at is None}))
-        places = list(map(have.known.get, chain.from_iterable(found)))
+    places = have.numbers(chain.from_iterable(found))
     place = np.array(places, np.int64)
     ends = np.frombuffer(have.ends, np.int64)
     size = ends[place + 1] - ends[place]
@@ -256,7 +272,7 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         words = vocabulary(ranks)
-        parts = [_encoded(texts.slice(at, 1024), words) for at in range(0, len(texts), 1024)]
+        parts = [_encoded(texts.slice(at, 256), words) for at in range(0, len(texts), 256)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.arrow_udf(run, "array<int>")(text)

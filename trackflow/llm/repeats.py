@@ -33,7 +33,7 @@ def stage(docs: DataFrame, text: str = "text") -> DataFrame:
     sees the same ones.
     """
     spark = docs.sparkSession
-    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text]
+    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(c for c in docs.columns if c != text)]
     path = run_dir(spark, "staged-texts")
     docs.select(
         F.monotonically_increasing_id().alias("row"),

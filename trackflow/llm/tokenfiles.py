@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.words import chunks, scan
+from trackflow.llm.words import FOLDED_WORDS, chunks, scan
 
 BLOCK = 512
 PERCENTILE = 90
@@ -126,13 +126,13 @@ class _Words:
         return out
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each text's closed by end_id, and the number of each text's ids."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        words = scan(texts, part_signs=True)
+        words = scan(texts, FOLDED_WORDS, part_signs=True)
         hashes, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = hashes.tolist()
         places = list(map(self.known.get, keys))
@@ -165,7 +165,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """Encode all texts and write their ids in ascending order of id_column (nulls first).
 
     tokenizer is the path of a tokenizer file, readable on every executor. It must drop white
-    space, and join no characters across it or between an ASCII letter or digit and an ASCII
+    space, ignore case, and join no characters across it or between an ASCII letter or digit and an ASCII
     sign after it, so that each distinct word needs encoding only once.
     No special tokens are recognised. end_id closes each document. Null and empty texts
     are just end_id. Rows that share an id follow each other, ordered by a hash of their text.
