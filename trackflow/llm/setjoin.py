@@ -3,15 +3,17 @@
 A document's set holds its distinct runs of ``shingle`` words. Two sets link when their
 Jaccard similarity reaches ``percent``; groups are the connected components of the links.
 
-1. *Partition similar documents into groups.* A set is cut into as many parts, by ranges
+1. *Set aside what cannot link.* A linked set shares most of its shingles, so among a fixed
+   sample of all shingles (by hash) it has few that no other document holds.
+2. *Partition similar documents into groups.* A set is cut into as many parts, by ranges
    of shingle hashes, as two linked sets can differ in shingles, and some more. At least one
    part of any linked pair is then equal and not empty, so only documents that share a
    part's hash with another can link. Documents connected by equal parts form a cluster,
    and a large cluster is dealt to many tasks.
-2. *Token-group matrix.* Within a task, sets lie in groups of similar ones, each with the
+3. *Token-group matrix.* Within a task, sets lie in groups of similar ones, each with the
    union of its members' shingles. The overlap of a set with a union bounds its overlap
    with every member, and only groups whose bound reaches the threshold are opened.
-3. *Links.* Members of an opened group are compared exactly. A pair that is connected
+4. *Links.* Members of an opened group are compared exactly. A pair that is connected
    already needs no second look, so no task writes more links than it has sets.
 """
 
@@ -55,11 +57,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     spark = docs.sparkSession
     staged = stage(docs, text)
     size = staged.agg(F.sum(F.length("text"))).first()[0] or 0
-    signatures = size // 6 * 4 * (100 - percent) // (100 + percent)
     marks = repeated(
         staged,
-        lambda texts: np.concatenate([np.zeros(0, np.uint64), *(_signatures(s, percent) for s in shingle_sets(texts, shingle))]),
-        ranges_for(signatures),
+        lambda texts: np.concatenate([np.zeros(0, np.uint64), *(_sample(s, percent) for s in shingle_sets(texts, shingle))]),
+        ranges_for(size // 6 * 2 * (100 - percent) // 100),
     )
 
     def sets(rows: pa.Table, parts: pa.Table) -> pa.Table:
@@ -71,8 +72,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         for at, to in chunks(column):
             for i, s in enumerate(shingle_sets(column.slice(at, to - at), shingle), at):
                 key = _fingerprint(s) if len(s) else b"\0" * 8 + int(numbers[i]).to_bytes(8, "big")
-                found = _signatures(s, percent) if len(s) and key not in sent else s[:0]
-                found = found[contains(known, found)]
+                sampled = _sample(s, percent)
+                alone = len(sampled) - int(contains(known, sampled).sum())
+                may_link = len(s) and key not in sent and alone <= len(s) * (100 - percent) // 100
+                found = _signatures(s, percent) if may_link else s[:0]
                 sent.add(key)
                 keys.append(key)
                 counts.append(len(s))
@@ -140,6 +143,11 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return out
 
 
+def _sample(s: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles whose hashes lie in a fixed share of all: twice what a linked set may have alone."""
+    return s[: np.searchsorted(s, np.uint64((2 * (100 - percent) << 64) // 100))] if percent < 100 else s[:1]
+
+
 def _fingerprint(s: np.ndarray) -> bytes:
     """128 bits that equal sets share."""
     with np.errstate(over="ignore"):
