@@ -55,7 +55,7 @@ def test_salted_join_gives_same_matches(spark, small):
     tracks = landed.read_tracks(spark, small)
     plain = match_tracks(cleaned, tracks)
     # Every token with more than 3 phrases is treated as hot and spread over salts.
-    salted = match_tracks(cleaned, tracks, rows_per_salt=3, max_hot=10_000)
+    salted = match_tracks(cleaned, tracks, rows_per_salt=3)
     assert sorted(plain.collect()) == sorted(salted.collect())
 
 

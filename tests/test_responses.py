@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from trackflow.operators.enrich import feature_dimension
-from trackflow.sources.responses import read_audio_features, read_search_results, response_status
+from trackflow.sources.responses import body_is_valid, read_audio_features, read_search_results, response_status
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
 T1 = dt.datetime(2024, 1, 2, 10, 0, 0)
@@ -54,3 +56,17 @@ def test_search_bodies_and_status(spark):
         ("search", 1): True, ("search", 2): True, ("search", 3): True, ("search", 4): False,
         ("search", 5): False, ("pages", 9): True, ("pages", 10): False,
     }
+
+
+def test_any_json_document_is_valid_and_nothing_else(spark):
+    # Bodies made up for the test.
+    good = ['{"audio_features": [{"id": "a", "key": 5.0}]}', "[]", "{}", "1", ' {"a": 1} ']
+    bad = ['{"a": 1} x', "{'a': 1}", "", '{"a": [1, ', "1, 2", None]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    assert [r.ok for r in rows.select(body_is_valid("body").alias("ok")).collect()] == [True] * 5 + [False] * 6
+
+
+def test_whole_numbers_with_a_fraction_are_read(spark):
+    body = '{"audio_features": [{"id": "a", "key": 5.0, "duration_ms": 1000}]}'
+    rows = spark.sql("select 1L response_id, timestamp'2024-01-01' requested_at, 'a' ids, 200 status").withColumn("body", F.lit(body))
+    assert [(r.id, r.key, r.duration_ms) for r in read_audio_features(rows).collect()] == [("a", 5, 1000)]

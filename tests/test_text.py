@@ -70,11 +70,12 @@ def test_spans_sorted_and_never_null(golden):
 
 def test_parse_created_at(spark):
     df = spark.createDataFrame(
-        [("2022-06-05T04:57:08.000Z",), ("Fri Jan 05 12:34:56 +0000 2024",), (None,), ("2024-02-30T01:00:00.000Z",)],
+        [("2022-06-05T04:57:08.000Z",), ("Fri Jan 05 12:34:56 +0000 2024",), (None,), ("2024-02-30T01:00:00.000Z",),
+         ("2024-01-05T12:34:56.789+02",), ("2024-01-05T12:34:56.7Z",), ("2024-01-05T12:34:56.789Z\n",)],
         "s string",
     )
     got = [r.t for r in df.select(F.date_format(parse_created_at("s"), "yyyy-MM-dd HH:mm:ss.SSS").alias("t")).collect()]
-    assert got == ["2022-06-05 04:57:08.000", None, None, None]
+    assert got == ["2022-06-05 04:57:08.000"] + [None] * 6
 
 
 def test_post_url_keeps_id_text(spark):

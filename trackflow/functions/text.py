@@ -16,6 +16,7 @@ NON_ASCII = "[^\\x00-\\x7F]"
 # A maximal run of characters other than ASCII letters and digits.
 SYMBOL_RUN = "[^A-Za-z0-9]+"
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
+ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -24,7 +25,8 @@ def _c(col: Column | str) -> Column:
 
 def parse_created_at(col: Column | str) -> Column:
     """ISO text such as ``2022-06-05T04:57:08.000Z`` to a UTC timestamp; any other form is null."""
-    return F.try_to_timestamp(_c(col), F.lit(ISO_INSTANT))
+    text = _c(col)
+    return F.when(text.rlike(ISO_FORM), F.try_to_timestamp(text, F.lit(ISO_INSTANT)))
 
 
 def post_id(col: Column | str = "id") -> Column:

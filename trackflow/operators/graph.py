@@ -1,6 +1,6 @@
-"""Connected components of the artist co-credit graph.
+"""Connected components, and those of the artist co-credit graph.
 
-Edges come from credits: each artist of a track is linked to the track's smallest artist
+There, edges come from credits: each artist of a track is linked to the track's smallest artist
 id, a star per track, so a track with many artists never emits all pairs. Components are
 found by alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014), which converge in O(log^2 n) rounds. Each
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from trackflow.session import shared_dir
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge once as (u, v) with u < v."""
@@ -43,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(own))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: component is the smallest node of the node's component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u, v``. Nodes without edges are their
@@ -51,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     shared_dir(edges.sparkSession)
     current = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         star = _large_star(current).checkpoint(eager=True)
         nxt = _small_star(star).checkpoint(eager=True)
         changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + current.join(
@@ -60,8 +58,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # After convergence every component is a star around its smallest node.
     labels = current.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
         current.select(F.col("u").alias("node"), F.col("u").alias("component"))

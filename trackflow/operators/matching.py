@@ -35,10 +35,8 @@ from trackflow.functions.text import tokens
 
 # A token is hot when more than this many distinct phrases hold it.
 ROWS_PER_SALT = 200_000
-# At most this many hot tokens are salted; the broadcast list is capped by it.
-MAX_HOT_TOKENS = 10_000
-# At most this many salts per hot token.
-MAX_SALTS = 256
+# A token that holds less than this share of all rows is never hot, which bounds the list of hot ones.
+LEAST_SHARE = 1 / 10_000
 
 
 def phrase_key(text: Column | str) -> Column:
@@ -46,14 +44,12 @@ def phrase_key(text: Column | str) -> Column:
     return F.array_join(tokens(text), " ")
 
 
-def _hot_tokens(token_counts: DataFrame, rows_per_salt: int, max_hot: int) -> DataFrame:
-    hot = (
-        token_counts.filter(F.col("n") > rows_per_salt)
-        .orderBy(F.col("n").desc(), F.col("token"))
-        .limit(max_hot)
-    )
-    salts = F.least(F.ceil(F.col("n") / F.lit(rows_per_salt)), F.lit(MAX_SALTS)).cast("int")
-    return hot.select("token", salts.alias("salts"))
+def _hot_tokens(token_counts: DataFrame, rows_per_salt: int) -> DataFrame:
+    """Every token with more rows than one salt should hold; at most 1 / LEAST_SHARE of them by arithmetic."""
+    total = token_counts.agg((F.sum("n") * F.lit(LEAST_SHARE)).alias("least"))
+    each = F.greatest(F.lit(rows_per_salt).cast("double"), "least")
+    counted = token_counts.join(F.broadcast(total))  # one row
+    return counted.filter(F.col("n") > each).select("token", F.ceil(F.col("n") / each).cast("int").alias("salts"))
 
 
 def _catalog_tokens(tracks: DataFrame) -> DataFrame:
@@ -111,7 +107,6 @@ def candidates(
     tracks: DataFrame,
     weights: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
-    max_hot: int = MAX_HOT_TOKENS,
 ) -> Candidates:
     """Every (distinct phrase, title) pair whose title words all occur in the phrase.
 
@@ -167,7 +162,7 @@ def candidates(
     carried = ["nkey", "width", "base", "best_id", "best_pop", "tsize"]
 
     # Candidate pairs through the anchor token, hot tokens salted.
-    hot = F.broadcast(_hot_tokens(token_counts, rows_per_salt, max_hot))
+    hot = F.broadcast(_hot_tokens(token_counts, rows_per_salt))
     salted_phrases = phrase_tokens.join(hot, "token", "left").select(
         *PID,
         "plen",
@@ -204,7 +199,6 @@ def match_phrases(
     tracks: DataFrame,
     weights: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
-    max_hot: int = MAX_HOT_TOKENS,
 ) -> DataFrame:
     """Best track per distinct phrase key.
 
@@ -213,7 +207,7 @@ def match_phrases(
     from it weigh 0. Returns ``pkey, id_track, score``.
     """
     keys, phrase_tokens, phrase_len, catalog, track_extra, pairs = candidates(
-        phrases, tracks, weights, rows_per_salt, max_hot
+        phrases, tracks, weights, rows_per_salt
     )
 
     plain = pairs.select(

@@ -27,7 +27,7 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "nullValue": "",
     "emptyValue": "",
 }
@@ -40,7 +40,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]",
     "enforceSchema": "true",
     "mode": "PERMISSIVE",
 }
@@ -92,7 +92,7 @@ def stamp_of(ts_col: Column | str) -> Column:
 def archive_batches(lines: DataFrame, root: str) -> None:
     """Write rows under one partition per batch stamp; rewriting a stamp replaces only that partition."""
     (
-        lines.repartition("batch")
+        lines.hint("rebalance", "batch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")

@@ -172,8 +172,9 @@ FEATURE_FIELDS = [
 ]
 FEATURE_NAMES = [name for name, _ in FEATURE_FIELDS]
 
+# Whole numbers may be written with a fraction, as in 5.0, so all are parsed as doubles and cast later.
 FEATURE_ELEMENT = T.StructType(
-    [T.StructField("id", T.StringType())] + [T.StructField(n, t) for n, t in FEATURE_FIELDS]
+    [T.StructField("id", T.StringType())] + [T.StructField(n, T.DoubleType()) for n, _ in FEATURE_FIELDS]
 )
 
 FEATURES_BODY = T.StructType(

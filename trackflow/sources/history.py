@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from trackflow.schemas import BATCH_FIELDS, FACT
 
-_INT_TEXT = "^[+-]?[0-9]+$"
-_NUMBER_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?$"
+_INT_TEXT = "^[+-]?[0-9]+\\z"
+_NUMBER_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+_TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?\\z"
 
 
 def _typed(raw: Column, dtype: str) -> tuple[Column, Column]:

@@ -20,15 +20,22 @@ def parse_body(body: Column | str, schema) -> Column:
     return F.from_json(c, schema, _JSON_OPTIONS)
 
 
-def body_is_valid(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+def body_is_valid(body: Column | str) -> Column:
+    """Whether the text is one JSON document, whatever it holds.
+
+    The document is wrapped in a list, so that junk after it, a second document or an empty
+    text makes the list invalid or not of one element.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
 
 
 def with_parsed(responses: DataFrame, schema, out: str = "parsed") -> DataFrame:
     """Adds the parsed body and ``ok``: status 200 and a valid JSON document."""
     parsed = parse_body("body", schema)
     return responses.withColumn(out, parsed).withColumn(
-        "ok", (F.col("status") == 200) & F.coalesce(body_is_valid(F.col(out)), F.lit(False))
+        "ok", (F.col("status") == 200) & body_is_valid("body")
     )
 
 
