@@ -128,3 +128,21 @@ def test_unpack_pairs_handles_empty_and_short_lists(spark):
     df = spark.createDataFrame([("{a,b}", "{A}"), ("{}", "{}"), (None, None)], "i string, n string")
     got = [r.p for r in df.select(unpack_pairs("i", "n").alias("p")).collect()]
     assert [[(x.id, x.name) for x in p] if p is not None else None for p in got] == [[("a", "A"), ("b", None)], [], None]
+
+
+def test_post_times_sort_below_seconds_and_deep_pages_agree(spark, monkeypatch):
+    import datetime as dt
+
+    from trackflow.operators import views
+
+    start = dt.datetime(2022, 6, 5, 4, 57, 8)
+    # Posts of one second, each later one with a smaller id.
+    rows = [{"id_tweet": 100 - i, "created_at": start + dt.timedelta(milliseconds=i)} for i in range(60)]
+    d = display_rows(spark.createDataFrame(rows, FACT), with_instant=True)
+    by_time = [("created_at", "asc")]
+    assert [r.id_tweet for r in sort_rows(d, by_time).orderBy("row_no").collect()] == list(range(100, 40, -1))
+    near = page_rows(d, 2, 25, by_time).orderBy("row_no").collect()
+    monkeypatch.setattr(views, "TOP_ROWS", 0)
+    deep = page_rows(d, 2, 25, by_time).orderBy("row_no").collect()
+    assert near == deep and [r.id_tweet for r in deep] == list(range(75, 50, -1))
+    assert page_rows(d, 9, 25, by_time).count() == 0

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.artists import unpack_artist_text
 from trackflow.functions.display import (
-    DISPLAY_DATE,
     duration_seconds,
     format_date,
     percent_scale,
@@ -37,10 +36,18 @@ from trackflow.session import shared_dir
 PAGE_SIZES = (10, 25, 50, 100)
 TOP_K_SIZES = (5, 10, 15, 20)
 RANK_KEYS = ("id_tweet", *CHART_METRICS)
+#: The stored post time, which sorts below the whole seconds that ``created_at`` shows.
+INSTANT = "created_instant"
+#: Pages that end after this row are cut from a distributed sort, not from one task's top rows.
+TOP_ROWS = 10_000
 
 
-def display_rows(fact: DataFrame) -> DataFrame:
-    """The 19 display columns: dates formatted, braces removed, features scaled and rounded."""
+def display_rows(fact: DataFrame, with_instant: bool = False) -> DataFrame:
+    """The 19 display columns: dates formatted, braces removed, features scaled and rounded.
+
+    ``with_instant`` adds the stored post time, which sorting by ``created_at`` needs; the
+    sorted results leave it out again.
+    """
     cols: dict[str, Column] = {
         "id_tweet": F.col("id_tweet"),
         "created_at": format_date("created_at"),
@@ -57,7 +64,12 @@ def display_rows(fact: DataFrame) -> DataFrame:
     }
     for feature in PERCENT_FEATURES:
         cols[feature] = percent_scale(feature)
-    return fact.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in DISPLAY.fields])
+    instant = [F.col("created_at").alias(INSTANT)] if with_instant else []
+    return fact.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in DISPLAY.fields], *instant)
+
+
+def _shown(display: DataFrame) -> list[str]:
+    return [c for c in display.columns if c != INSTANT]
 
 
 def choose_columns(display: DataFrame, shown: Sequence[str] = DEFAULT_SHOWN) -> DataFrame:
@@ -115,7 +127,7 @@ def sort_columns(keys: Sequence[tuple[str, str]] | None) -> list[Column]:
     norm = _normalize_keys(keys)
     exprs = []
     for column, ascending in norm:
-        c = F.to_timestamp(F.col(column), DISPLAY_DATE) if column == "created_at" else F.col(column)
+        c = F.col(INSTANT if column == "created_at" else column)
         exprs.append(c.asc_nulls_last() if ascending else c.desc_nulls_last())
     first_ascending = norm[0][1]
     exprs.append(F.col("id_tweet").asc_nulls_last() if first_ascending else F.col("id_tweet").desc_nulls_last())
@@ -151,20 +163,27 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "row_no") -> Data
 def sort_rows(display: DataFrame, keys: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Every display row with ``row_no`` 1..N giving its position under ``keys``."""
     numbered = number_rows(display, sort_columns(keys))
-    return numbered.select("row_no", *display.columns)
+    return numbered.select("row_no", *_shown(display))
 
 
 def page_rows(display: DataFrame, page: int = 1, size: int = 10, keys: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """Rows at positions (page-1)*size+1 .. page*size under ``keys``; planned as a top-k with offset."""
+    """Rows at positions (page-1)*size+1 .. page*size under ``keys``.
+
+    Near pages are planned as a top-k with offset, which holds all rows up to the page in one
+    task; pages further back are cut from the numbered rows of a distributed sort.
+    """
     if page < 1:
         raise ValueError("page starts at 1")
     if size not in PAGE_SIZES:
         raise ValueError(f"page size must be one of {PAGE_SIZES}")
     order = sort_columns(keys)
     start = (page - 1) * size
+    if start + size > TOP_ROWS:
+        numbered = number_rows(display, order)
+        return numbered.filter(F.col("row_no").between(start + 1, start + size)).select("row_no", *_shown(display))
     window = display.orderBy(*order).offset(start).limit(size)
     position = F.row_number().over(Window.orderBy(*order))
-    return window.withColumn("row_no", (position + F.lit(start)).cast("bigint")).select("row_no", *display.columns)
+    return window.withColumn("row_no", (position + F.lit(start)).cast("bigint")).select("row_no", *_shown(display))
 
 
 def top_k(display: DataFrame, by: str = "id_tweet", k: int = 10, direction: str = "desc") -> DataFrame:
@@ -176,7 +195,7 @@ def top_k(display: DataFrame, by: str = "id_tweet", k: int = 10, direction: str
     order = sort_columns([(by, direction)])
     first = display.orderBy(*order).limit(k)
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return first.withColumn("position", position).select("position", *display.columns)
+    return first.withColumn("position", position).select("position", *_shown(display))
 
 
 def chart_series(top: DataFrame, bars: Sequence[str] = ("popularity",), line: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def reload_history_batches_job(spark: SparkSession, root: str, first: str = REPL
     out = run_dir(spark, "reload_history_batches")
     history = history_lines(spark, root)
     raw_archive = f"{out}/raw_archive"
-    history.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(raw_archive)
+    history.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(raw_archive)
     in_range = spark.read.schema(history.schema).option("basePath", raw_archive).parquet(raw_archive).filter(
         (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last))
     )
@@ -117,7 +117,8 @@ def scan_fact_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
     """The cursor for the next fetch: the greatest stored post id."""
-    return high_water_mark(fact_from_history(spark, root))
+    # The latest line of a post has the same id as all others, so nothing is resolved first.
+    return high_water_mark(typed_lines(spark, root))
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL

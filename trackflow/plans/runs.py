@@ -1,8 +1,9 @@
-"""One scheduled run of the job over a single fetched page, as a function of (spark, root).
+"""Scheduled runs over single fetched pages, each building on the table that earlier runs left.
 
-The run takes the page, keeps posts newer than the table's cursor, enriches them, writes
-the batch file, archives the batch under the page's fetch time and loads it into the keyed
-table. A failed page or a batch without matches is a typed no-op.
+A lasting folder holds ``table``, the rows loaded before the first run, and ``archive``, one
+partition for each page since, named by the page's fetch time. A run keeps the page's posts
+newer than the cursor, enriches them, writes the batch file and its own archive partition,
+and touches nothing else. The two parts are merged when the table is read.
 """
 
 from __future__ import annotations
@@ -11,55 +12,78 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.operators.enrich import enrich_posts
-from trackflow.operators.tables import archive_batches, read_archive, stamp_of, upsert_by_key, write_batch_csv
-from trackflow.plans.history import typed_lines
-from trackflow.schemas import FACT, FACT_COLUMNS
-from trackflow.session import run_dir, use_utc
+from trackflow.operators.tables import (
+    archive_batches,
+    fact_table,
+    high_water_mark,
+    read_archive,
+    stamp_of,
+    write_batch_csv,
+)
+from trackflow.plans.history import history_lines, load_history
+from trackflow.schemas import FACT, FACT_COLUMNS, TYPED_LINE
+from trackflow.session import run_dir, shared_dir, use_utc
 from trackflow.sources import landed
 from trackflow.sources.posts import filter_since
 
 
+def start_table(spark: SparkSession, history: DataFrame, folder: str) -> None:
+    """Load archived batch lines into ``folder`` as the table that the runs add to."""
+    load_history(spark, history, folder)
+    archive_batches(spark.createDataFrame([], TYPED_LINE), f"{folder}/archive")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows, under an empty stamp that sorts before all others, and the archived batches."""
+    loaded = spark.read.schema(FACT).parquet(f"{folder}/table")
+    first = loaded.select(F.lit("").alias("batch"), F.lit(0).alias("line_no"), *FACT_COLUMNS)
+    return first.unionByName(read_archive(spark, f"{folder}/archive"))
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed fact table after all runs so far."""
+    return fact_table(_lines(spark, folder))
+
+
 def _first_ok_page(pages: DataFrame) -> int | None:
     return pages.filter(F.col("status") == 200).agg(F.min("page_id").alias("p")).first()["p"]
 
 
-def run_page(spark: SparkSession, root: str, out: str, page_id: int | None = None) -> DataFrame:
-    """Process one page; returns the batch's fact rows as written (possibly empty)."""
+def run_page(spark: SparkSession, root: str, folder: str, page_id: int | None = None) -> DataFrame:
+    """Process one page (default the first good one); returns the batch's fact rows, possibly none.
+
+    The cursor is the greatest post id that was in the table before the page was fetched, so a
+    rerun finds the same posts again and replaces its own partition. A failed page or one
+    without a match leaves the table and the archive as they are.
+    """
     use_utc(spark)
+    shared_dir(spark)
     pages = landed.read_post_pages(spark, root)
     if page_id is None:
         page_id = _first_ok_page(pages)
     page = pages.filter(F.col("page_id") == F.lit(page_id)).select("status", stamp_of("fetched_at").alias("stamp")).first()
-    empty = spark.createDataFrame([], FACT)
     if page is None or page["status"] != 200:
-        return empty
+        return spark.createDataFrame([], FACT)
 
-    previous = typed_lines(spark, root)
-    cursor = upsert_by_key(previous).agg(F.max("id_tweet").alias("m")).first()["m"]
+    stamp = page["stamp"]
+    cursor = high_water_mark(_lines(spark, folder).filter(F.col("batch") < F.lit(stamp))).first()["since_id"]
     posts = landed.read_posts(spark, root).filter(F.col("page_id") == F.lit(page_id))
-    posts = filter_since(posts, cursor)
-    batch = enrich_posts(posts, landed.read_tracks(spark, root), landed.read_feature_responses(spark, root))
-
-    batch.write.mode("overwrite").parquet(f"{out}/batch_rows")
-    rows = spark.read.schema(FACT).parquet(f"{out}/batch_rows")
+    rows = enrich_posts(
+        filter_since(posts, cursor), landed.read_tracks(spark, root), landed.read_feature_responses(spark, root)
+    ).checkpoint()
     if rows.isEmpty():
-        return empty
-    write_batch_csv(rows, f"{out}/batch.csv", single_file=True)
+        return rows
+    write_batch_csv(rows, f"{folder}/batches/{stamp}.csv", single_file=True)
 
     # A page holds at most 100 posts, so numbering its lines in one window is bounded.
-    stamp = page["stamp"]
-    lines = rows.select(
-        F.lit(stamp).alias("batch"),
-        F.row_number().over(Window.orderBy(F.col("id_tweet").desc())).cast("int").alias("line_no"),
-        *FACT_COLUMNS,
-    )
-    archive_batches(lines, f"{out}/archive")
-    archived = read_archive(spark, f"{out}/archive", stamp, stamp)
-    table = upsert_by_key(previous.unionByName(archived.select(*previous.columns)))
-    table.repartition("id_tweet").write.mode("overwrite").parquet(f"{out}/table")
+    line_no = F.row_number().over(Window.orderBy(F.col("id_tweet").desc())).cast("int")
+    archive_batches(rows.select(F.lit(stamp).alias("batch"), line_no.alias("line_no"), *FACT_COLUMNS), f"{folder}/archive")
     return rows
 
 
-def scheduled_page_run_job(spark: SparkSession, root: str, page_id: int | None = None) -> DataFrame:
-    """One scheduled run over a page (default the first good page)."""
-    return run_page(spark, root, run_dir(spark, "scheduled_page_run"), page_id)
+def scheduled_page_run_job(spark: SparkSession, root: str, page_id: int | None = None, folder: str | None = None) -> DataFrame:
+    """One scheduled run over a page. Without the folder of earlier runs, the history is loaded into a new one."""
+    if folder is None:
+        folder = run_dir(spark, "scheduled_page_run")
+        start_table(spark, history_lines(spark, root), folder)
+    return run_page(spark, root, folder, page_id)
