@@ -250,3 +250,18 @@ def artist_weekly_mentions(posts: DataFrame, matched: DataFrame, tracks: DataFra
         F.col("previous_posts").cast("bigint").alias("previous_posts"),
         (F.col("posts") - F.col("previous_posts")).cast("bigint").alias("change"),
     )
+
+
+def popularity_periods(observed: DataFrame) -> DataFrame:
+    """``id_track, valid_from, valid_to, popularity`` from ``id_track, at, popularity``.
+
+    Each unbroken run of equal values is a period; the last one of a track is open. Of several
+    values at one instant the greatest counts, and rows with a null are left out. Runs are
+    shortened day by day first, so a track that is seen all the time leaves few rows to order.
+    """
+    values = observed.dropna().groupBy("id_track", "at").agg(F.max("popularity").alias("popularity"))
+    for keys in (["id_track", F.to_date("at")], ["id_track"]):
+        before = F.lag("popularity").over(Window.partitionBy(*keys).orderBy("at"))
+        values = values.withColumn("before", before).filter(~F.col("popularity").eqNullSafe(F.col("before"))).drop("before")
+    following = F.lead("at").over(Window.partitionBy("id_track").orderBy("at"))
+    return values.select("id_track", F.col("at").alias("valid_from"), following.alias("valid_to"), "popularity")

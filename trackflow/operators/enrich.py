@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import parse_created_at, post_url
 from trackflow.operators.matching import match_tracks
-from trackflow.schemas import FACT, FEATURE_FIELDS, FEATURE_NAMES
+from trackflow.schemas import FACT, FEATURE_NAMES
 from trackflow.session import shared_dir
 from trackflow.sources.posts import nowplaying_posts, with_cleaned
-from trackflow.sources.responses import read_audio_features
+from trackflow.sources.responses import first_results, read_audio_features
 
 
 def feature_dimension(features: DataFrame) -> DataFrame:
@@ -86,4 +86,23 @@ def enrich_posts(posts: DataFrame, tracks: DataFrame, features: DataFrame, **sal
     return assemble_fact(cleaned, matched, tracks, feature_dimension(features))
 
 
-FEATURE_TYPES = dict(FEATURE_FIELDS)
+def enrich_from_searches(posts: DataFrame, searches: DataFrame, features: DataFrame) -> DataFrame:
+    """The batch job with the search service's own ranking instead of the catalog matcher.
+
+    A post gets the first track of the latest usable answer to exactly its phrase; posts whose
+    phrase has none give no row. Tracks without features keep their row.
+    """
+    found = cleaned_nowplaying(posts).join(first_results(searches), F.col("cleaned") == F.col("q"))
+    rows = found.select(
+        F.col("id").alias("id_tweet"),
+        F.col("cleaned").alias("text_tweet"),
+        parse_created_at("created_at").alias("created_at"),
+        post_url("id_text").alias("url_tweet"),
+        "id_track",
+        "name",
+        "popularity",
+        pack_artist_ids("artists").alias("artists_id"),
+        pack_artist_names("artists").alias("artists_name"),
+    )
+    joined = attach_features(rows, feature_dimension(features))
+    return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT.fields])

@@ -5,6 +5,8 @@ clients stay out of DataFrames. Keys are de-duplicated before any request, reque
 ``mapInPandas`` tasks (the partition count bounds concurrency), and responses are written
 to the shared folder before they are joined back: a retried task or a second action never
 asks the service again for what is already stored.
+
+Recorded responses can answer in the service's place, with joins and no request at all.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trackflow.operators.views import number_rows
 from trackflow.schemas import FEATURE_REQUEST_LIMIT
+from trackflow.sources.responses import latest_response
 
 Fetch = Callable[[str], tuple[int, str]]
 
@@ -89,3 +92,31 @@ def lookup_batched(spark: SparkSession, ids: DataFrame, fetch: Fetch, store: str
     lists = id_batches(ids, size).repartition(partitions, "batch_no")
     lists.mapInPandas(_call_batched(fetch), BATCH_RESPONSE_SCHEMA).write.mode("overwrite").parquet(store)
     return spark.read.schema(BATCH_RESPONSE_SCHEMA).parquet(store)
+
+
+def recorded_each(rows: DataFrame, key: str, responses: DataFrame) -> DataFrame:
+    """``rows`` with the ``status`` and ``body`` that were recorded last for exactly their key.
+
+    ``responses`` has ``q, requested_at, response_id, status, body``; failures and cut-off
+    bodies are answers too. Both columns are null where no request was recorded.
+    """
+    answers = latest_response(responses, "q").select(F.col("q").alias(key), "status", "body")
+    asked = rows.select(key).distinct().join(answers, key)
+    return rows.join(asked, key, "left")
+
+
+def recorded_batched(ids: DataFrame, dimension: DataFrame, size: int = FEATURE_REQUEST_LIMIT) -> DataFrame:
+    """``batch_no, ids, status, body`` for lists of at most ``size`` distinct ids, answered from known features.
+
+    A body holds one element per id in the list's order: the id's row of ``dimension`` as an
+    object, or null. A list is gathered in one row, which its size bounds.
+    """
+    asked = id_batches(ids, size).select("batch_no", "ids", F.posexplode(F.split("ids", ",")).alias("at", "id"))
+    known = dimension.select("id", F.struct(*dimension.columns).alias("features"))
+    lists = asked.join(known, "id", "left").groupBy("batch_no", "ids").agg(
+        F.array_sort(F.collect_list(F.struct("at", "features"))).alias("answers")
+    )
+    body = F.struct(F.transform("answers", lambda a: a["features"]).alias("audio_features"))
+    return lists.select(
+        "batch_no", "ids", F.lit(200).alias("status"), F.to_json(body, {"ignoreNullFields": "false"}).alias("body")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackflow.schemas import BATCH_FIELDS, FACT, FACT_COLUMNS, TYPED_LINE
+from trackflow.schemas import FACT, FACT_COLUMNS, TYPED_LINE
 
 BATCH_STAMP = "yyyyMMddHHmmss"
 
@@ -76,6 +76,11 @@ def fact_table(lines: DataFrame) -> DataFrame:
     return upsert_by_key(lines).select(*FACT_COLUMNS)
 
 
+def merge_tables(newer: DataFrame, older: DataFrame, key: str = "id_tweet") -> DataFrame:
+    """Two keyed tables as one; where both have a key, the row of ``newer`` stays."""
+    return newer.unionByName(older.join(newer.select(key), key, "left_anti"))
+
+
 def high_water_mark(fact: DataFrame) -> DataFrame:
     """The cursor for the next fetch: the greatest stored post id, null when the table is empty."""
     return fact.agg(F.max("id_tweet").cast("bigint").alias("since_id"))
@@ -140,6 +145,3 @@ def read_batch_csv(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(file_schema).options(**CSV_READ_OPTIONS).csv(path)
     return df.withColumnRenamed("text", "text_tweet").select(*FACT_COLUMNS)
 
-
-def batch_header() -> str:
-    return ",".join(BATCH_FIELDS)

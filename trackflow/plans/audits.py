@@ -11,6 +11,7 @@ from trackflow.operators.graph import artist_components
 from trackflow.operators.matching import candidate_counts, match_tracks, phrase_key
 from trackflow.operators.rerank import tfidf_match
 from trackflow.operators.stopwords import remove_stop_words
+from trackflow.operators.tables import BATCH_STAMP
 from trackflow.operators.views import display_rows
 from trackflow.plans.history import fact_from_history, history_lines, typed_lines
 from trackflow.schemas import CHART_METRICS, FACT_COLUMNS
@@ -18,6 +19,7 @@ from trackflow.session import shared_dir, use_utc
 from trackflow.sources import landed
 from trackflow.sources.history import quarantine_lines
 from trackflow.sources.posts import nowplaying_posts
+from trackflow.sources.responses import search_items
 
 
 def _matched(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -162,3 +164,11 @@ def artist_collaboration_components_job(spark: SparkSession, root: str) -> DataF
     shared_dir(spark)
     return artist_components(landed.read_tracks(spark, root))
 
+
+def track_popularity_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each track's popularity over time, as recorded searches and archived batch lines show it."""
+    searched = search_items(landed.read_search_responses(use_utc(spark), root)).select(
+        "id_track", F.col("requested_at").alias("at"), "popularity"
+    )
+    stamp = F.try_to_timestamp("batch", F.lit(BATCH_STAMP))
+    return analytics.popularity_periods(searched.union(typed_lines(spark, root).select("id_track", stamp.alias("at"), "popularity")))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import entity_spans, has_latin_letter, parse_created_at, post_id, post_url
-from trackflow.operators.enrich import attach_features, cleaned_nowplaying, enrich_posts, feature_dimension
+from trackflow.operators.enrich import attach_features, cleaned_nowplaying, enrich_from_searches, enrich_posts, feature_dimension
 from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.operators.tables import write_batch_csv
 from trackflow.schemas import FACT_COLUMNS, FEATURE_NAMES
-from trackflow.operators.lookups import id_batches
+from trackflow.operators.lookups import id_batches, recorded_batched, recorded_each
 from trackflow.session import run_dir, shared_dir, use_utc
 from trackflow.sources import landed
 from trackflow.sources.posts import filter_hashtag, filter_since, newest_posts, one_per_post, with_cleaned
@@ -25,7 +25,6 @@ from trackflow.sources.responses import (
     read_audio_features,
     read_search_results,
     response_status,
-    search_rejects,
 )
 
 
@@ -219,8 +218,26 @@ def match_agreement_with_service_job(spark: SparkSession, root: str) -> DataFram
     )
 
 
-def search_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    return search_rejects(landed.read_search_responses(spark, root))
+def lookup_each_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each NowPlaying post's phrase with the recorded answer to a search for it."""
+    posts = cleaned_nowplaying(_posts(spark, root)).select("id", F.col("cleaned").alias("phrase"))
+    return recorded_each(posts, "phrase", landed.read_search_responses(spark, root)).select("id", "phrase", "status", "body")
+
+
+def lookup_batched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lists of matched track ids, each with the features known for them as a response body."""
+    dimension = feature_dimension(landed.read_feature_responses(spark, root))
+    return recorded_batched(match_tracks_job(spark, root).select("id_track"), dimension)
+
+
+def enrich_from_recorded_searches_job(spark: SparkSession, root: str) -> DataFrame:
+    """NowPlaying posts with the track that the search service ranked first, written as a batch file."""
+    path = run_dir(spark, "enrich_from_recorded_searches")
+    searches, features = landed.read_search_responses(spark, root), landed.read_feature_responses(spark, root)
+    enrich_from_searches(_posts(spark, root), searches, features).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    write_batch_csv(rows, f"{path}/batch.csv")
+    return rows
 
 
 def track_id_batches_job(spark: SparkSession, root: str, size: int = 100) -> DataFrame:

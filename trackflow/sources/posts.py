@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.functions.text import clean_text, entity_spans, parse_created_at, post_id
+from trackflow.functions.text import clean_text, post_id
 from trackflow.schemas import NOWPLAYING_TAG
 
 
@@ -46,14 +46,6 @@ def with_cleaned(posts: DataFrame) -> DataFrame:
     return posts.withColumn("cleaned", clean_text("text", "entities"))
 
 
-def with_spans(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("spans", entity_spans("entities"))
-
-
-def with_created_ts(posts: DataFrame, col: str = "created_at", out: str = "created_ts") -> DataFrame:
-    return posts.withColumn(out, parse_created_at(col))
-
-
 def filter_since(posts: DataFrame, since_id: int | str | None) -> DataFrame:
     """Posts with an id strictly greater than the cursor, compared as 64-bit integers."""
     if since_id is None:

@@ -6,7 +6,7 @@ cut-off or empty body is detected in the same pass that reads a good one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.schemas import CORRUPT, FEATURE_FIELDS, FEATURES_BODY, SEARCH_BODY
@@ -39,12 +39,6 @@ def with_parsed(responses: DataFrame, schema, out: str = "parsed") -> DataFrame:
     )
 
 
-def filter_ok(responses: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
-    """Usable responses and rejects, split on one parsed frame."""
-    parsed = with_parsed(responses, schema)
-    return parsed.filter("ok"), parsed.filter(~F.col("ok"))
-
-
 def response_status(search: DataFrame, features: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per response or page fetch, telling usable ones from rejects."""
     s = with_parsed(search, SEARCH_BODY).select(
@@ -62,24 +56,43 @@ def response_status(search: DataFrame, features: DataFrame, pages: DataFrame) ->
     return s.unionByName(f).unionByName(p)
 
 
-def read_search_results(search: DataFrame) -> DataFrame:
-    """One row per returned track item of a usable search, with its 1-based rank."""
+def _track(item: Column) -> list[Column]:
+    """The track columns of a returned item; missing artists are an empty list."""
+    artists = F.coalesce(item["artists"], F.array().cast("array<struct<id:string,name:string>>"))
+    return [
+        item["id"].alias("id_track"),
+        item["name"].alias("name"),
+        item["popularity"].alias("popularity"),
+        F.transform(artists, lambda a: F.struct(a["id"].alias("id"), a["name"].alias("name"))).alias("artists"),
+    ]
+
+
+def search_items(search: DataFrame) -> DataFrame:
+    """One row per returned track item of a usable search, with the request's time and the 1-based rank."""
     good = with_parsed(search, SEARCH_BODY).filter("ok")
-    items = good.select(
-        "response_id", "q", F.posexplode("parsed.tracks.items").alias("pos", "item")
-    )
+    items = good.select("response_id", "requested_at", "q", F.posexplode("parsed.tracks.items").alias("pos", "item"))
     return items.select(
-        "response_id",
-        "q",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("item.id").alias("id_track"),
-        F.col("item.name").alias("name"),
-        F.col("item.popularity").alias("popularity"),
-        F.transform(
-            F.coalesce(F.col("item.artists"), F.array().cast("array<struct<id:string,name:string>>")),
-            lambda a: F.struct(a["id"].alias("id"), a["name"].alias("name")),
-        ).alias("artists"),
+        "response_id", "requested_at", "q", (F.col("pos") + 1).cast("int").alias("rank"), *_track(F.col("item"))
+    )
+
+
+def read_search_results(search: DataFrame) -> DataFrame:
+    """One row per returned track item of a usable search, with its 1-based rank."""
+    return search_items(search).drop("requested_at")
+
+
+def latest_response(responses: DataFrame, key: str) -> DataFrame:
+    """Per key the response of the latest request, then with the greater id."""
+    latest = Window.partitionBy(key).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
+    return responses.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
+
+
+def first_results(search: DataFrame) -> DataFrame:
+    """``q`` and the track that the latest usable answer to it ranked first; no row if that answer has no track."""
+    good = with_parsed(search, SEARCH_BODY).filter("ok").select(
+        "q", "requested_at", "response_id", F.get("parsed.tracks.items", F.lit(0)).alias("item")
     )
+    return latest_response(good, "q").filter("item is not null").select("q", *_track(F.col("item")))
 
 
 def search_rejects(search: DataFrame) -> DataFrame:
