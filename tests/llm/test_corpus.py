@@ -114,6 +114,15 @@ def test_line_rules_remove_what_a_host_repeats(spark):
     assert got[99].base_failed and got[98].n_repeat_words == 45 and not got[98].kept
 
 
+def test_line_limit_suits_large_and_small_hosts(spark):
+    own = [" ".join(f"x{i}y{j}" for j in range(30)) for i in range(400)]
+    rows = [(i, "large", t + "\nAll rights reserved" * (i < 21) + "\nSee you soon" * (21 <= i < 41)) for i, t in enumerate(own)]
+    rows += [(1000 + i, "small", own[i] + "\nAll rights reserved" * (i < 5) + "\nSee you soon" * (i >= 5)) for i in range(8)]
+    rows += [(2000 + i, "pair", own[0]) for i in range(2)]
+    got = linerules.judge(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()
+    assert {r.doc_id for r in got if r.removed_lines} == {*range(21), *range(1000, 1005)}
+
+
 def test_license_notices(spark):
     mit = next(t for n, t in licenses.TEMPLATES if n == "MIT" and len(t) > 100)
     rows = [(0, "Some text.\nReleased under the MIT license\nmore"), (1, "x\n\n" + mit.upper()), (2, "a licence to fish"), (3, None)]

@@ -108,15 +108,16 @@ def _count(texts: pa.Array) -> pa.Array:
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text", min_words: int = 10, max_repeated: int = 20,
-          min_documents: int = 20, max_share: float = 0.1, min_left: float = 0.3) -> DataFrame:
+          min_documents: int = 20, small_share: float = 0.5, min_left: float = 0.3) -> DataFrame:
     """The documents without their text, with its counts, the lines to remove and a verdict.
 
     Added columns (an input column of the same name is replaced): those of COUNTS;
     ``base_failed``, true for under min_words words or over max_repeated percent of them in
     repeated runs; ``removed_lines``, numbers from 0 of lines that more than min_documents
-    documents and more than max_share of all documents of the host carry, to be cut with
-    ``without_lines``; ``kept``, false if base_failed or if the other lines have under
-    min_words words or under min_left of all words.
+    documents of the host carry, to be cut with ``without_lines``; ``kept``, false if
+    base_failed or if the other lines have under min_words words or under min_left of all
+    words. The limit doesn't rise with the host's size. Small hosts have a lower one: more
+    than small_share of their documents, and 3 at least, so that a single copy removes nothing.
 
     A null host is a host of its own. Each row counts as a document. Null and empty texts
     fail the base rules. An empty table gives an empty table.
@@ -137,9 +138,9 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text", min_words:
         lines.filter("first")
         .groupBy("host", "hash")
         .agg(F.count(F.lit(1)).alias("carriers"))
-        .filter(F.col("carriers") > min_documents)
+        .filter(F.col("carriers") > min(min_documents, 2))
         .join(sizes, "host")
-        .filter(F.col("carriers") > max_share * F.col("documents"))
+        .filter(F.col("carriers") > F.least(F.lit(min_documents), F.greatest(F.lit(2), small_share * F.col("documents"))))
         .select("host", "hash")
     )
     cut = (
