@@ -140,6 +140,22 @@ def test_pairs_of_terms_count():
     assert ((model.score(column.slice(2500)) >= 0.5) == np.array(labels[2500:])).mean() > 0.98
 
 
+def test_terms_neutral_alone_count_beside_others():
+    # Made-up words: any of 40 names is toxic beside an insult only, and no more often in toxic texts than in others.
+    rng = random.Random(8)
+    rows, labels = [], []
+    for _ in range(12_000):
+        name = rng.random() < 0.6
+        insult, threat = rng.random() < (0.15 if name else 0.3), not name and rng.random() < 0.15
+        words = [f"n{rng.randrange(500)}" for _ in range(12)]
+        rows.append(words + [f"g{rng.randrange(40):02}folk"] * name + [rng.choice(["scum", "filth"])] * insult + ["threat"] * threat)
+        labels.append((name and insult) + 2 * threat)
+    column, kind = pa.array([" ".join(r) for r in rows]), np.array(labels)
+    model = toxicity.train(column.slice(0, 10_000), pa.array((kind[:10_000] > 0).astype(int)))
+    toxic, kind = model.score(column.slice(10_000)) >= 0.5, kind[10_000:]
+    assert toxic[kind == 1].mean() > 0.9 and toxic[kind == 0].mean() < 0.02
+
+
 def test_blocks_round_trip():
     for ids in ([], [5], [0, 2**32 - 1] * 400, [7] * 1000, list(range(3000))):
         packed = tokenfiles.pack(np.array(ids, np.uint32))

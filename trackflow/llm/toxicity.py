@@ -7,8 +7,9 @@ beside the mention of a group can count for more than the two apart.
 Terms are runs of letters and digits (any non-ASCII character counts as a letter), A-Z
 lower-cased, hashed to buckets; a text holds a term or it doesn't. The first 4 and 5 letters
 of a longer run are terms too, since endings vary more than what a word means. Terms too rare in the
-sample to tell anything, or spread over both classes as chance would have it, get no weight,
-so that long clean texts don't add up noise.
+sample to tell anything are left out. All others can get a weight and factors, also those that
+are neutral alone and tell only beside another. A penalty as large as what chance brings about
+holds the rest near 0, so that long clean texts don't add up noise.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from trackflow.llm.words import TERMS, chunks, scan, stems, unique_by_text
 BUCKET_BITS = 20
 FACTORS = 8
 STEMS = (4, 5)
+#: For learning: texts that a term must be in, texts in a batch, and sizes of steps and penalties.
+LEAST_TEXTS, BATCH = 5, 64
+WEIGHT_STEP, FACTOR_STEP = 0.5, 0.1
+WEIGHT_PENALTY, FACTOR_PENALTY = 1.0, 1.0
 
 
 @dataclass
@@ -77,50 +82,57 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, epochs: int = 12) -> Machin
 
 
 def train(column: pa.Array, labels: pa.Array, epochs: int = 12, seed: int = 7) -> Machine:
-    """Stochastic gradient descent with per-weight step sizes (AdaGrad)."""
-    y = labels.to_numpy(zero_copy_only=False).astype(float)
+    """Stochastic gradient descent with per-weight step sizes (AdaGrad) and a penalty on the size of weights and factors.
+
+    By chance alone a term's slopes add up to about the square root of its texts, so the
+    penalty grows with that. On factors it sets in step by step, as pairs must be found first.
+    """
+    y = labels.to_numpy(zero_copy_only=False).astype(np.float32)
     parts = [(at, *_terms(column.slice(at, to - at))) for at, to in chunks(column)]
     texts = np.concatenate([t + at for at, t, _ in parts] or [np.zeros(0, int)])
     buckets = np.concatenate([b for _, _, b in parts] or [np.zeros(0, np.uint64)])
     used, terms = np.unique(buckets, return_inverse=True)
-    keep = _telling(terms, y[texts], y, len(used))
-    chosen = np.cumsum(keep) - 1
+    keep = np.bincount(terms, minlength=len(used)) >= LEAST_TEXTS
     inside = keep[terms]
-    texts, terms = texts[inside], chosen[terms[inside]]
+    texts, terms = texts[inside], (np.cumsum(keep) - 1)[terms[inside]].astype(np.int32)
     n, k = len(y), int(keep.sum())
     rng = np.random.default_rng(seed)
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
-    model = Machine(float(np.log(share / (1 - share))), used[keep], np.zeros(k), rng.normal(0, 0.05, (k, FACTORS)))
+    bias, weights, factors = float(np.log(share / (1 - share))), np.zeros(k, np.float32), rng.normal(0, 0.01, (k, FACTORS)).astype(np.float32)
     first = np.searchsorted(texts, np.arange(n + 1))
-    seen = [1e-6, np.full(k, 1e-6), np.full((k, FACTORS), 1e-6)]
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for at in range(0, n, 64):
-            rows = order[at : at + 64]
-            pick = np.concatenate([np.arange(first[r], first[r + 1]) for r in rows])
-            doc, term = np.repeat(np.arange(len(rows)), first[rows + 1] - first[rows]), terms[pick]
-            error = _sigmoid(model.logits(doc, term, len(rows))) - y[rows]
-            sums = np.stack([np.bincount(doc, model.factors[term, f], len(rows)) for f in range(FACTORS)], 1)
-            touched, where = np.unique(term, return_inverse=True)
-            slope = np.bincount(where, error[doc], len(touched)) + 1e-2 * model.weights[touched]
-            pair = error[doc][:, None] * (sums[doc] - model.factors[term])
-            bend = np.stack([np.bincount(where, pair[:, f], len(touched)) for f in range(FACTORS)], 1)
-            bend = bend + 1e-2 * model.factors[touched]
+    seen = [1.0, np.ones(k, np.float32), np.ones((k, FACTORS), np.float32)]
+    # A term is adjusted once in each batch that holds it; its penalty is spread over these.
+    total, batches = np.bincount(terms, minlength=k), max(1, -(-n // BATCH))
+    penalty = (np.sqrt(total) / (batches * -np.expm1(-total / batches))).astype(np.float32)
+    place = np.zeros(k, np.int32)
+    for epoch in range(epochs):
+        order, pace = rng.permutation(n), 1 - epoch / epochs
+        for at in range(0, n, BATCH):
+            rows = order[at : at + BATCH]
+            term = np.concatenate([terms[first[r] : first[r + 1]] for r in rows])
+            held = np.zeros(k, bool)
+            held[term] = True
+            touched = np.flatnonzero(held)
+            place[touched] = np.arange(len(touched))
+            has = np.zeros((len(rows), len(touched)), np.float32)
+            has[np.repeat(np.arange(len(rows)), first[rows + 1] - first[rows]), place[term]] = 1
+            w, v = weights[touched], factors[touched]
+            sums = has @ v
+            error = (_sigmoid(bias + has @ w + 0.5 * ((sums**2).sum(1) - has @ (v**2).sum(1))) - y[rows]).astype(np.float32)
+            slope = error @ has
+            bend = has.T @ (error[:, None] * sums) - v * slope[:, None]
             seen[0] += error.sum() ** 2
             seen[1][touched] += slope**2
             seen[2][touched] += bend**2
-            model.bias -= 0.2 * error.sum() / np.sqrt(seen[0])
-            model.weights[touched] -= 0.2 * slope / np.sqrt(seen[1][touched])
-            model.factors[touched] -= 0.05 * bend / np.sqrt(seen[2][touched])
-    return model
-
-
-def _telling(terms: np.ndarray, label: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
-    """Terms in at least 5 texts whose class counts chance gives less than once in 10,000 (chi-squared)."""
-    total, positive = np.bincount(terms, minlength=n), np.bincount(terms, label, n)
-    share = y.mean() if len(y) else 0.5
-    spread = np.maximum(total * share * (1 - share) * (1 - total / max(len(y), 1)), 1e-9)
-    return (total >= 5) & ((positive - total * share) ** 2 / spread > 15.1)
+            bias -= pace * 0.2 * error.sum() / np.sqrt(seen[0])
+            step = pace * WEIGHT_STEP / np.sqrt(seen[1][touched])
+            w = w - step * slope
+            weights[touched] = np.sign(w) * np.maximum(np.abs(w) - step * WEIGHT_PENALTY * penalty[touched], 0)
+            step = pace * FACTOR_STEP / np.sqrt(seen[2][touched])
+            v = v - step * bend
+            less = step.mean(1) * FACTOR_PENALTY * min(1, 2 * epoch / epochs) * penalty[touched]
+            factors[touched] = v * np.maximum(0, 1 - less / np.maximum(np.sqrt((v**2).sum(1)), 1e-9))[:, None]
+    return Machine(float(bias), used[keep], weights, factors)
 
 
 def toxicity(text: Column, model: Machine) -> Column:
