@@ -130,6 +130,21 @@ def test_license_notices(spark):
     assert {r.doc_id: {x.license for x in r.licenses} for r in got} == {0: {"MIT"}, 1: {"MIT"}, 2: set(), 3: set()}
 
 
+def test_license_notices_inside_other_text(spark):
+    long = {n: t for n, t in licenses.TEMPLATES if len(t) > 100}
+    around = "Words of another kind stand here and go on for a while.\n"
+    half = long["MIT"].index("The above")
+    header = "\n".join("# " + line.strip() for line in long["Apache-2.0"].split("\n"))
+    rows = [
+        (0, around + long["MIT"][:half] + "\n\n" + long["MIT"][half:] + "\n\n" + around, "MIT"),
+        (1, header + "\nimport os\nprint(os.name)\n" + around * 5, "Apache-2.0"),
+        (2, "All of this documentation is released under the MIT License, and so are the pictures that come with it.", "MIT"),
+        (3, around * 3, None),
+    ]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, want string")).collect()
+    assert all({x.license for x in r.licenses} == ({r.want} if r.want else set()) for r in got)
+
+
 def test_pairs_of_terms_count():
     # Made-up words: a text is toxic only if both stand in it.
     rng = random.Random(6)

@@ -1,9 +1,11 @@
 """Licence notices in texts, by the Dice coefficient over word pairs.
 
 Every line, every block of lines between blank ones and the whole text are normalised and
-compared with licence templates: twice the number of shared word pairs over the sum of both
+compared with licence templates, and so are windows of a template's length around its rarer
+words, as notices also stand inside other text: twice the number of shared word pairs over the sum of both
 numbers. Two sets can only reach the threshold if their sizes are close, so size bounds
-leave few templates to compare. Parts without any of the templates' rarer words are passed
+leave few templates to compare. A part must also hold the first number of the notice, which
+tells its version. Parts without any of the templates' rarer words are passed
 over first, which loses none. Only DataFrame functions run.
 """
 
@@ -95,11 +97,35 @@ def marking_words(pairs: list[str], least: float) -> list[str]:
     return words
 
 
+def window_places(words: list[str], marks: list[str]) -> list[tuple[str, int, int]]:
+    """``(word, words before it, words in all)`` for every marking word's first place in a notice."""
+    return [(w, words.index(w), len(words)) for w in marks]
+
+
+def windows(words: Column, places: list[tuple[str, int, int]]) -> Column:
+    """The parts of the words where a notice would stand if a marking word is in its place."""
+    by_word: dict[str, list[Column]] = {}
+    for word, before, length in places:
+        by_word.setdefault(word, []).append(F.struct(F.lit(before).alias("before"), F.lit(length).alias("length")))
+    marks = F.array(*map(F.lit, by_word))
+    spans = F.create_map(*[x for word, own in by_word.items() for x in (F.lit(word), F.array(*own))])
+
+    def around(all_words: Column) -> Column:
+        numbered = F.transform(all_words, lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+        return F.flatten(F.transform(F.filter(numbered, lambda x: F.array_contains(marks, x["word"])), lambda x: F.transform(
+            F.element_at(spans, x["word"]),
+            lambda s: F.slice(all_words, F.greatest(x["at"] - s["before"], F.lit(0)) + 1, s["length"] + F.least(x["at"] - s["before"], F.lit(0))),
+        )))
+
+    return F.array_distinct(F.flatten(F.transform(F.array(words), around)))
+
+
 def find_licenses(docs: DataFrame, threshold: float = 0.9, text: str = "text",
                   templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """The documents without their text, with ``licenses``: what notices each one holds.
 
-    licenses has a struct for each distinct licence and part: its ``license``, the greatest
+    licenses has a struct for each distinct licence and part, and for the best window of a
+    licence that no part matches as well: its ``license``, the greatest
     ``dice`` of its templates with the part, and the ``words`` of the part; ordered, and empty
     if there are none. The template with the greatest coefficient wins, then the smaller
     name. An input column ``licenses`` is replaced. Null and empty texts hold no notice,
@@ -109,26 +135,39 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, text: str = "text",
     # A list of constants: it doesn't grow with the documents.
     known = (
         spark.createDataFrame(templates, "license string, notice string")
-        .select("license", word_pairs(F.split(normalised(F.col("notice")), " ")).alias("pairs"))
+        .select("license", F.split(normalised(F.col("notice")), " ").alias("words"))
+        .withColumn("pairs", word_pairs(F.col("words")))
         .collect()
     )
     least = threshold / (2 - threshold)
     whole = F.col(f"`{text}`").cast("string")
     parts = F.array_distinct(F.concat(F.split(whole, r"\n"), F.split(whole, r"\n[ \t\r]*\n"), F.array(whole)))
-    marks = F.array(*map(F.lit, sorted({w for t in known for w in marking_words(t.pairs, least)})))
+    places = sorted({p for t in known for p in window_places(t.words, marking_words(t.pairs, least))})
+    marks = F.array(*map(F.lit, sorted({word for word, _, _ in places})))
 
     def best(part: Column) -> Column:
         size, matches = F.size(part["pairs"]), []
         for t in known:
             n = len(t.pairs)
+            number = next((w for w in t.words if any(c.isdigit() for c in w)), None)
+            named = F.lit(True) if number is None else F.array_contains(F.split(F.array_join(part["pairs"], " "), " "), number)
             shared = F.size(F.array_intersect(part["pairs"], F.array(*map(F.lit, t.pairs))))
-            dice = F.when((size >= least * n) & (size <= n / least), 2 * shared / (size + n)).otherwise(0.0)
+            dice = F.when((size >= least * n) & (size <= n / least) & named, 2 * shared / (size + n)).otherwise(0.0)
             matches.append(F.struct((-dice).alias("order"), F.lit(t.license).alias("license"), part["words"].alias("words")))
         return F.array_min(F.array(*matches))
 
+    def matches(texts: Column) -> Column:
+        sized = F.transform(texts, lambda x: F.struct(word_pairs(x).alias("pairs"), F.size(x).alias("words")))
+        return F.filter(F.transform(sized, best), lambda x: x["order"] <= -threshold)
+
     texts = F.filter(F.transform(parts, lambda x: F.split(normalised(x), " ")), lambda x: F.arrays_overlap(x, marks))
-    sized = F.transform(texts, lambda x: F.struct(word_pairs(x).alias("pairs"), F.size(x).alias("words")))
-    found = F.filter(F.transform(sized, best), lambda x: x["order"] <= -threshold)
+    inside = matches(windows(F.split(normalised(whole), " "), places))
+    # Several windows lie around one notice: of each licence the best counts, if no part matches as well.
+    found = F.flatten(F.transform(F.array(F.struct(matches(texts).alias("parts"), inside.alias("inside"))), lambda m: F.concat(
+        m["parts"],
+        F.filter(m["inside"], lambda x: ~F.exists(m["parts"], lambda y: (y["license"] == x["license"]) & (y["order"] <= x["order"]))
+                 & ~F.exists(m["inside"], lambda y: (y["license"] == x["license"]) & (y < x))),
+    )))
     notices = F.array_sort(F.array_distinct(F.transform(found, lambda x: F.struct(
         x["license"].alias("license"), F.round(-x["order"], 6).alias("dice"), x["words"].alias("words")
     ))))
