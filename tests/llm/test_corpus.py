@@ -145,6 +145,13 @@ def test_license_notices_inside_other_text(spark):
     assert all({x.license for x in r.licenses} == ({r.want} if r.want else set()) for r in got)
 
 
+def test_every_notice_gets_its_own_name(spark):
+    rows = [(f"Some words before it. {notice} Other words follow.", name) for name, notice in licenses.TEMPLATES]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "text string, want string")).collect()
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "Unlicense"} <= {r.want for r in got}
+    assert [(r.want, {x.license for x in r.licenses}) for r in got if {x.license for x in r.licenses} != {r.want}] == []
+
+
 def test_pairs_of_terms_count():
     # Made-up words: a text is toxic only if both stand in it.
     rng = random.Random(6)
