@@ -59,6 +59,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+#: The folders that run_dir() gave out in this process.
+_run_dirs: set[str] = set()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
-    return f"{shared_dir(spark)}/trackflow/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/trackflow/{name}/{uuid.uuid4().hex}"
+    _run_dirs.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that run_dir() gave out in this process, once no result is read from it."""
+    if path not in _run_dirs:
+        raise ValueError(f"not a folder of this run: {path}")
+    _run_dirs.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
