@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm import bytebpe, licenses, linerules, mixing, quality, setjoin, substrings, tokenfiles, topk, toxicity
+from trackflow.llm import (
+    bytebpe,
+    licenses,
+    linerules,
+    mixing,
+    quality,
+    search,
+    setjoin,
+    substrings,
+    tokencounts,
+    tokenfiles,
+    topk,
+    toxicity,
+)
 from trackflow.session import run_dir
 
 #: One or more of these characters part two words.
@@ -111,3 +124,20 @@ def judged_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the licence notices found in it."""
     return licenses.find_licenses(_documents(spark, root)).select("doc_id", "licenses")
+
+
+def token_counts(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Per document: bytes and byte-level BPE tokens, and whether these exceed 1,024.
+
+    cache is the folder of counts from earlier runs; without one, the run starts its own.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _documents(spark, root).select("doc_id", "text")
+    counted = tokencounts.count_tokens(docs, tokenizer, cache or run_dir(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the 10 documents that share its terms best."""
+    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    return search.search(_documents(spark, root), items, k=10).select("item_id", "rank", F.col("id").alias("doc_id"), "score")
