@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.llm.words import PLAIN, SIGNS, chunks, stretch_hashes, text_bytes
+from trackflow.session import shared_dir
 
 #: Pieces whose counts a worker remembers before it starts anew.
 REMEMBERED = 2_000_000
@@ -151,6 +152,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     empty table and adds nothing to the cache.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     place = f"{cache}/version={tokenizer_version(tokenizer)}"
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     rows = docs.select(
@@ -173,6 +175,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     missing = distinct.join(_stored(spark, place), "digest", "left_anti")
     missing.select("digest", "content").mapInArrow(count, COUNTS).write.mode("append").parquet(place)
     added = ["n_bytes", "n_tokens"]
-    return rows.join(_stored(spark, place), "digest").select(
+    # Written once more, so that Spark may split the rows of a text that very many share.
+    return rows.join(_stored(spark, place).checkpoint(), "digest").select(
         *[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns) if c not in added], *added
     )
