@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from trackflow.operators.enrich import cleaned_nowplaying
+from trackflow.operators import matching
 from trackflow.operators.matching import match_tracks
+from trackflow.operators.misspelt import match_misspelt
 from trackflow.sources import landed
 
 
@@ -100,3 +102,55 @@ def test_candidate_counts_equal_brute_force(spark, small):
     cleaned = cleaned_nowplaying(landed.read_posts(spark, small))
     nonblank = [c for c in (r.cleaned for r in cleaned.collect()) if _tokens(c)]
     assert sum(r.posts for r in got) == len(nonblank)
+
+
+def test_rounds_and_crowded_titles_give_same_matches(spark, small, monkeypatch):
+    cleaned = cleaned_nowplaying(landed.read_posts(spark, small))
+    tracks = landed.read_tracks(spark, small)
+    plain = sorted(match_tracks(cleaned, tracks).collect())
+    monkeypatch.setattr(matching, "FIRST_PAIRS", 0.5)
+    monkeypatch.setattr(matching, "MORE_PAIRS", 2)
+    monkeypatch.setattr(matching, "TRACKS_IN_PLACE", 1)
+    assert sorted(match_tracks(cleaned, tracks).collect()) == plain
+
+
+def test_titles_tried_per_phrase_do_not_follow_the_catalog(spark, data_root):
+    tried = []
+    for size in ("sf0.01", "sf0.1"):
+        root = f"{data_root}/{size}"
+        phrases = cleaned_nowplaying(landed.read_posts(spark, root)).select(matching.phrase_key("cleaned").alias("pkey"))
+        tried.append(matching.match_phrases(phrases, landed.read_tracks(spark, root)).agg({"tried": "avg"}).first()[0])
+    assert tried[1] < 3 * tried[0]
+
+
+def _one_letter_off(a: str, b: str) -> bool:
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def test_misspelt_titles_equal_brute_force(spark, small):
+    tracks = pq.read_table(f"{small}/tracks.parquet").to_pylist()
+    # Typing errors made up for the test: the last letter but one of every word of seven letters or more is left out.
+    posts = cleaned_nowplaying(landed.read_posts(spark, small)).selectExpr("id", "regexp_replace(cleaned, '([A-Za-z]{5,})[A-Za-z]([A-Za-z])\\\\b', '$1$2') AS cleaned").distinct()
+    phrases = {r.id: r.cleaned for r in posts.collect()}
+    want = {i: (t, s, False) for i, (t, s) in _brute_force(phrases, tracks).items()}
+    by_words = {}
+    for i, phrase in phrases.items():
+        if i not in want:
+            by_words.setdefault(frozenset(_tokens(phrase)), []).append(i)
+    for words, ids in by_words.items():
+        best = None
+        for t in tracks:
+            name = _tokens(t["name"])
+            wrong = name - words
+            if len(wrong) == 1 and len(*wrong) >= 5 and any(_one_letter_off(*wrong, w) for w in words):
+                every = name.union(*(_tokens(a["name"] or "") for a in t["artists"] or []))
+                key = (-len(every & words), -(t["popularity"] if t["popularity"] is not None else -1), t["id_track"])
+                best = min(best or key, key)
+        if best:
+            want |= dict.fromkeys(ids, (best[2], -best[0], True))
+    got = {r.id_tweet: (r.id_track, r.score, r.misspelt) for r in match_misspelt(posts, landed.read_tracks(spark, small)).collect()}
+    assert sum(x[2] for x in want.values()) > 100
+    assert got == want

@@ -7,36 +7,40 @@ of the title and artist tokens found in the phrase (one per token by default). T
 candidate has the highest score, then the higher popularity (null lowest), then the
 smaller ``id_track``. A phrase without a candidate gets no row.
 
-Plan, built so the work grows with the real candidates and not with catalog times posts:
+A long phrase holds the titles of a large part of any catalog, so candidates are not listed
+but searched from the top, in a few rounds:
 
 1. Phrases are reduced to distinct token sets (``pkey``): re-posted phrases are matched once.
-2. Every distinct title token set (``nkey``) is anchored on its token that is rarest among
-   the phrases. A title holding a token no phrase has can never match and is dropped here.
-3. Candidate pairs come from one equi-join of phrase tokens with anchors, verified by a
-   hash join of the title's other words against the phrase's words. Tokens frequent enough
-   to overload one task are salted: the phrase side is spread over several salts and the
-   few anchors on that token are copied to each salt. The list of hot tokens is capped, so
-   broadcasting it is bounded. Joins carry a 128-bit phrase id, not the phrase text.
-4. Per title, the best track ignoring artists is found by a map-side aggregation. Tracks
-   whose artists add words come from a join that emits only the words a phrase really
-   shares, walking per pair the shorter of the phrase's words and the title's artist
-   words. The best of both is exact.
-5. The best candidate per phrase is a map-side ``min`` over a struct, then posts join back.
+2. Tracks of one title are a single row, anchored on the title's token that is rarest among
+   the phrases. Its bound is the highest score that one of its tracks can have.
+3. Each round joins the phrases' tokens with the anchors of the titles with the highest
+   bounds left, and checks the rest of the title against the phrase. A phrase takes part with
+   titles whose bound reaches its best score so far, and leaves once no title left has one.
+   Equal bounds count, as popularity decides between equal scores. So the result is exact.
+4. Frequent tokens are salted: the phrase side is spread over several salts and the few
+   anchors on that token are copied to each. Joins carry a 128-bit phrase id, not the text.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.text import tokens
+from trackflow.session import shared_dir
 
 # A token is hot when more than this many distinct phrases hold it.
 ROWS_PER_SALT = 200_000
 # A token that holds less than this share of all rows is never hot, which bounds the list of hot ones.
 LEAST_SHARE = 1 / 10_000
+# Tracks of one title that are scored in place; those of a title with more are looked up by artist word.
+TRACKS_IN_PLACE = 64
+# Pairs of a phrase and a title that the first round may try per phrase, and how this grows from round to round.
+FIRST_PAIRS, MORE_PAIRS = 8, 8
+
+PID = ["h1", "h2"]
 
 
 def phrase_key(text: Column | str) -> Column:
@@ -44,219 +48,193 @@ def phrase_key(text: Column | str) -> Column:
     return F.array_join(tokens(text), " ")
 
 
-def _hot_tokens(token_counts: DataFrame, rows_per_salt: int) -> DataFrame:
-    """Every token with more rows than one salt should hold; at most 1 / LEAST_SHARE of them by arithmetic."""
-    total = token_counts.agg((F.sum("n") * F.lit(LEAST_SHARE)).alias("least"))
-    each = F.greatest(F.lit(rows_per_salt).cast("double"), "least")
-    counted = token_counts.join(F.broadcast(total))  # one row
-    return counted.filter(F.col("n") > each).select("token", F.ceil(F.col("n") / each).cast("int").alias("salts"))
+def distinct_phrases(rows: DataFrame) -> DataFrame:
+    """Distinct phrase keys by their id, two 64-bit hashes of different inputs, with their tokens."""
+    keys = rows.select("pkey").filter(F.col("pkey") != "").distinct()
+    ids = [F.xxhash64("pkey").alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), "pkey")).alias("h2")]
+    return keys.select(*ids, "pkey", F.split("pkey", " ").alias("toks"))
 
 
-def _catalog_tokens(tracks: DataFrame) -> DataFrame:
-    """Each track with its title tokens and the artist tokens its title does not hold."""
+def _catalog(tracks: DataFrame, weights: DataFrame | None) -> DataFrame:
+    """Each track's title tokens, their weight ``base``, and the artist tokens its title lacks: ``extra (token, weight)``."""
     artist_text = F.concat_ws(" ", F.transform(F.coalesce("artists", F.array()), lambda a: a["name"]))
-    toks = tracks.select(
-        "id_track",
-        "popularity",
-        tokens("name").alias("ntoks"),
-        tokens(artist_text).alias("atoks"),
-    ).filter(F.size("ntoks") > 0)
-    return toks.select(
-        "id_track",
-        "popularity",
-        F.array_join("ntoks", " ").alias("nkey"),
-        "ntoks",
-        F.array_except("atoks", "ntoks").alias("extra"),
+    rows = tracks.select("id_track", "popularity", tokens("name").alias("ntoks"), tokens(artist_text).alias("atoks"))
+    rows = rows.filter(F.size("ntoks") > 0).withColumn("atoks", F.array_except("atoks", "ntoks"))
+    if weights is None:
+        one = F.transform("atoks", lambda t: F.struct(t.alias("token"), F.lit(1.0).alias("weight")))
+        return rows.select("id_track", "popularity", "ntoks", F.size("ntoks").cast("double").alias("base"), one.alias("extra"))
+    own = ["id_track", "popularity", "ntoks", "atoks"]
+    weighed = rows.distinct().select(*own, F.explode(F.concat("ntoks", "atoks")).alias("token")).join(weights, "token", "left")
+    in_title, weight = F.array_contains("ntoks", F.col("token")), F.coalesce("weight", F.lit(0.0))
+    return weighed.groupBy(*own).agg(
+        F.sum(F.when(in_title, weight).otherwise(0.0)).alias("base"),
+        F.collect_list(F.when(~in_title, F.struct("token", weight.alias("weight")))).alias("extra"),
+    ).drop("atoks")
+
+
+def _place(popularity: Column, id_track: Column) -> list[Column]:
+    """Orders tracks of equal score: high popularity, null last, then small id."""
+    return [F.coalesce(-popularity, F.lit(1)).alias("neg_pop"), id_track.alias("id_track")]
+
+
+def _titles(catalog: DataFrame) -> DataFrame:
+    """One row per distinct title: ``ntoks, base, bound, tracks`` and whether it is ``crowded``.
+
+    A crowded title's tracks are too many for one row, so it has only the best one, without
+    artist words; the others count once an artist word of theirs is found in a phrase.
+    """
+    bound = F.col("base") + F.aggregate("extra", F.lit(0.0), lambda s, x: s + x["weight"])
+    track = F.struct(*_place(F.col("popularity"), F.col("id_track")), "extra")
+    rows = catalog.select("ntoks", "base", bound.alias("bound"), track.alias("track"))
+    # The limit on row numbers holds before the shuffle too, so no title gathers all its tracks.
+    highest = Window.partitionBy("ntoks").orderBy(F.col("bound").desc())
+    some = rows.withColumn("place", F.row_number().over(highest)).filter(F.col("place") <= TRACKS_IN_PLACE + 1)
+    titles = some.groupBy("ntoks").agg(
+        F.max("base").alias("base"), F.max("bound").alias("bound"), F.collect_list("track").alias("tracks")
+    )
+    alone = rows.select("ntoks", F.struct("track.neg_pop", "track.id_track").alias("track")).groupBy("ntoks").agg(F.min("track").alias("best"))
+    crowded = F.size("tracks") > TRACKS_IN_PLACE
+    best = F.array(F.struct("best.neg_pop", "best.id_track", F.slice(F.col("tracks")[0]["extra"], 1, 0).alias("extra")))
+    return titles.join(alone, "ntoks").select(
+        "ntoks", "base", "bound", F.when(crowded, best).otherwise(F.col("tracks")).alias("tracks"), crowded.alias("crowded")
     )
 
 
-def _rank_key(score: Column, popularity: Column, id_track: Column) -> Column:
-    """Orders candidates so the smallest struct is the best: high score, high popularity, small id."""
-    return F.struct(
-        (-score).alias("neg_score"),
-        F.coalesce(-popularity, F.lit(1)).alias("neg_pop"),
-        id_track.alias("id_track"),
-    )
+def _anchored(titles: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """Titles with their token that the fewest phrases hold, as ``token`` with that number ``n``.
 
+    A title with a token that no phrase holds can't match and is left out.
+    """
+    held = titles.select("ntoks", F.explode("ntoks").alias("token")).join(token_counts, "token")
+    anchors = held.groupBy("ntoks").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("n", "token")).alias("a"))
+    return titles.join(anchors.filter(F.col("held") == F.size("ntoks")), "ntoks").select(titles["*"], "a.token", "a.n")
 
-PID = ["h1", "h2"]
 
+class _Salts:
+    """Spreads tokens that very many phrases hold over several join keys."""
+
+    def __init__(self, token_counts: DataFrame, rows_per_salt: int):
+        total = token_counts.agg(F.sum("n")).first()[0] or 0
+        each = max(rows_per_salt, total * LEAST_SHARE)
+        # At most 1 / LEAST_SHARE rows, by arithmetic.
+        self.hot = F.broadcast(token_counts.filter(F.col("n") > each).select("token", F.ceil(F.col("n") / each).cast("int").alias("salts")))
+
+    def phrases(self, rows: DataFrame) -> DataFrame:
+        salt = F.when(F.col("salts").isNull(), 0).otherwise(F.pmod("h1", F.col("salts"))).cast("int")
+        return rows.join(self.hot, "token", "left").withColumn("salt", salt).drop("salts")
 
-def _phrase_id(pkey: Column) -> list[Column]:
-    """A compact id of a phrase key: two 64-bit hashes of different inputs (128 bits).
+    def anchors(self, rows: DataFrame) -> DataFrame:
+        every = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
+        return rows.join(self.hot, "token", "left").withColumn("salt", F.explode(every)).drop("salts", "n")
 
-    Heavy joins carry these two columns instead of the phrase text, which for long posts
-    runs to thousands of characters; the phrase key itself is only joined back at the end.
+
+def _held(phrases: DataFrame, anchors: DataFrame, salts: _Salts) -> DataFrame:
+    """Pairs of a phrase and a title that it holds, where the title's bound reaches the phrase's ``least``.
+
+    If the phrases have ``near`` tokens, the title must hold exactly one of these in place of
+    a phrase token, and otherwise none.
     """
-    return [F.xxhash64(pkey).alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), pkey)).alias("h2")]
+    typo = "near" in phrases.columns
+    asked = salts.phrases(phrases.select(*PID, "least", F.explode(_all_tokens(phrases)).alias("token")))
+    pairs = asked.join(salts.anchors(anchors), ["token", "salt"]).filter(F.col("bound") >= F.col("least")).drop("token", "salt", "least")
+    pairs = pairs.join(phrases.select(*PID, "toks", *["near"] * typo), PID).withColumn("missing", F.array_except("ntoks", "toks"))
+    if not typo:
+        return pairs.filter(F.size("missing") == 0)
+    one = (F.size("missing") == 1) & F.array_contains("near", F.get("missing", 0))
+    return pairs.filter(one).withColumn("base", F.col("base") - 1)
 
 
-class Candidates(NamedTuple):
-    """The verified (phrase, title) pairs and the tables the scoring reuses."""
+def _all_tokens(phrases: DataFrame) -> Column:
+    return F.concat("toks", "near") if "near" in phrases.columns else F.col("toks")
 
-    keys: DataFrame
-    phrase_tokens: DataFrame
-    phrase_len: DataFrame
-    catalog: DataFrame
-    track_extra: DataFrame
-    pairs: DataFrame
 
+def _best_track(tracks: Column, base: Column, toks: Column) -> Column:
+    """The best of a title's tracks for a phrase; the smallest struct is the best."""
 
-def candidates(
-    phrases: DataFrame,
-    tracks: DataFrame,
-    weights: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> Candidates:
-    """Every (distinct phrase, title) pair whose title words all occur in the phrase.
+    def score(track: Column) -> Column:
+        found = F.filter(track["extra"], lambda x: F.array_contains(toks, x["token"]))
+        return F.aggregate(found, base, lambda s, x: s + x["weight"])
 
-    ``pairs`` has the phrase id, its word count ``plen``, ``nkey``, ``base`` (the weight of the
-    title's words), the title's best track ignoring artists and ``tsize``, its artist-word count.
-    """
-    keys = phrases.select("pkey").filter(F.col("pkey") != "").distinct().select("pkey", *_phrase_id(F.col("pkey")))
-    phrase_tokens = keys.select(
-        *PID, F.size(F.split("pkey", " ")).alias("plen"), F.explode(F.split("pkey", " ")).alias("token")
-    )
-    phrase_len = phrase_tokens.select(*PID, "plen").distinct()
-    token_counts = phrase_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-
-    catalog = _catalog_tokens(tracks)
-    titles = catalog.select("nkey", "ntoks").dropDuplicates(["nkey"])
-    title_tokens = titles.select("nkey", F.size("ntoks").alias("width"), F.explode("ntoks").alias("token"))
-    found = title_tokens.join(token_counts, "token")
-    track_extra = catalog.select("nkey", "id_track", "popularity", F.explode("extra").alias("token"))
-    if weights is not None:
-        found = found.join(weights, "token", "left").withColumn("w", F.coalesce("weight", F.lit(0.0)))
-        track_extra = track_extra.join(weights, "token", "left").withColumn("w", F.coalesce("weight", F.lit(0.0)))
-    else:
-        found = found.withColumn("w", F.lit(1.0))
-        track_extra = track_extra.withColumn("w", F.lit(1.0))
-    anchors = (
-        found.groupBy("nkey", "width")
-        .agg(
-            F.count(F.lit(1)).alias("n_found"),
-            F.min(F.struct("n", "token")).getField("token").alias("anchor"),
-            F.sum("w").alias("base"),
-        )
-        .filter(F.col("n_found") == F.col("width"))
-        .select("nkey", "width", "anchor", "base")
-    )
-    # Title-level facts ride along with each pair, so no later join of the pair table needs
-    # them: the best track ignoring artists (popularity, then the smaller id) and how many
-    # artist words the title's tracks add.
-    title_best = catalog.groupBy("nkey").agg(
-        F.min(
-            F.struct(
-                F.coalesce(-F.col("popularity"), F.lit(1)).alias("neg_pop"),
-                F.col("id_track"),
-                F.col("popularity"),
-            )
-        ).alias("b")
-    ).select("nkey", F.col("b.id_track").alias("best_id"), F.col("b.popularity").alias("best_pop"))
-    title_extra = track_extra.groupBy("nkey").agg(F.count(F.lit(1)).alias("tsize"))
-    anchors = (
-        anchors.join(title_best, "nkey")
-        .join(title_extra, "nkey", "left")
-        .withColumn("tsize", F.coalesce("tsize", F.lit(0)))
-    )
-    carried = ["nkey", "width", "base", "best_id", "best_pop", "tsize"]
-
-    # Candidate pairs through the anchor token, hot tokens salted.
-    hot = F.broadcast(_hot_tokens(token_counts, rows_per_salt))
-    salted_phrases = phrase_tokens.join(hot, "token", "left").select(
-        *PID,
-        "plen",
-        "token",
-        F.when(F.col("salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.col("h1"), F.col("salts")))
-        .cast("int")
-        .alias("salt"),
-    )
-    salted_anchors = anchors.join(hot, anchors["anchor"] == hot["token"], "left").select(
-        F.col("anchor").alias("token"),
-        *carried,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
-    )
-    raw = salted_phrases.join(salted_anchors, ["token", "salt"]).select(*PID, "plen", *carried)
-
-    # Verification as hash joins: every title word must be one of the phrase's words.
-    present = phrase_tokens.select(*PID, "token", F.lit(1).alias("hit"))
-    checked = (
-        raw.filter(F.col("width") > 1)
-        .join(title_tokens.select("nkey", "token"), "nkey")
-        .join(present, [*PID, "token"], "left")
-        .groupBy(*PID, "plen", *carried)
-        .agg(F.count("hit").alias("hits"))
-        .filter(F.col("hits") == F.col("width"))
-        .select(*PID, "plen", *carried)
-    )
-    pairs = raw.filter(F.col("width") == 1).unionByName(checked)
-    return Candidates(keys, phrase_tokens, phrase_len, catalog, track_extra, pairs)
+    return F.array_min(F.transform(tracks, lambda t: F.struct((-score(t)).alias("neg_score"), t["neg_pop"], t["id_track"])))
+
+
+def _rounds(anchors: DataFrame, phrases: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole-number bounds, from the highest down, by the pairs that their anchors can give."""
+    levels = anchors.groupBy(F.floor("bound").alias("level")).agg(F.sum("n").alias("pairs")).orderBy(F.desc("level")).collect()
+    most, sum_, top = FIRST_PAIRS * phrases, 0, None
+    for i, r in enumerate(levels):
+        top, sum_ = r["level"] if top is None else top, sum_ + r["pairs"]
+        if sum_ >= most or i == len(levels) - 1:
+            yield r["level"], top
+            most, sum_, top = most * MORE_PAIRS, 0, None
 
 
-def match_phrases(
-    phrases: DataFrame,
-    tracks: DataFrame,
-    weights: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def match_phrases(phrases: DataFrame, tracks: DataFrame, weights: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Best track per distinct phrase key.
 
     ``phrases`` has a ``pkey`` column (see :func:`phrase_key`), duplicates allowed.
     ``weights`` (token, weight) replaces the default weight of 1 per token; tokens missing
-    from it weigh 0. Returns ``pkey, id_track, score``.
+    from it weigh 0, and none is negative. Returns ``pkey, id_track, score`` and ``tried``,
+    the number of titles whose tracks were scored for the phrase.
     """
-    keys, phrase_tokens, phrase_len, catalog, track_extra, pairs = candidates(
-        phrases, tracks, weights, rows_per_salt
-    )
+    shared_dir(phrases.sparkSession)
+    return best_tracks(distinct_phrases(phrases).checkpoint(), tracks, weights, rows_per_salt)
 
-    plain = pairs.select(
-        *PID, F.col("best_id").alias("id_track"), F.col("best_pop").alias("popularity"), F.col("base").alias("score")
-    )
 
-    # Tracks whose artist words occur in the phrase. Per pair, walk whichever list is
-    # shorter: the phrase's words (looked up among the title's artist words) or the title's
-    # artist words (looked up among the phrase's words). Either way only shared words are
-    # emitted, and the work per pair is the smaller of the two lengths.
-    sized = pairs.filter(F.col("tsize") > 0)
-    by_phrase = (
-        sized.filter(F.col("plen") <= F.col("tsize"))
-        .select(*PID, "nkey", "base")
-        .join(phrase_tokens.select(*PID, "token"), PID)
-        .join(track_extra, ["nkey", "token"])
-    )
-    by_title = (
-        sized.filter(F.col("plen") > F.col("tsize"))
-        .select(*PID, "nkey", "base")
-        .join(track_extra, "nkey")
-        .join(phrase_tokens.select(*PID, "token"), [*PID, "token"], "left_semi")
-    )
-    shared = by_phrase.select(*PID, "id_track", "popularity", "base", "w").unionByName(
-        by_title.select(*PID, "id_track", "popularity", "base", "w")
-    )
-    boosted = shared.groupBy(*PID, "id_track", "popularity", "base").agg(F.sum("w").alias("bonus")).select(
-        *PID, "id_track", "popularity", (F.col("base") + F.col("bonus")).alias("score")
-    )
+def _token_counts(phrases: DataFrame) -> DataFrame:
+    return phrases.select(F.explode(_all_tokens(phrases)).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
-    scored = plain.unionByName(boosted)
-    best = scored.groupBy(*PID).agg(
-        F.min(_rank_key(F.col("score"), F.col("popularity"), F.col("id_track"))).alias("r"),
-    )
-    return best.join(keys, PID).select(
-        "pkey",
-        F.col("r.id_track").alias("id_track"),
-        (-F.col("r.neg_score")).alias("score"),
+
+def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """As match_phrases(), for :func:`distinct_phrases` that are stored, as they are read many times.
+
+    With a further column ``near``, tokens that a phrase does not hold but almost, exactly one
+    title token must be one of these. It does not count in the score. Weights are not for that case.
+    """
+    token_counts = _token_counts(every)
+    catalog = _catalog(tracks, weights)
+    anchors = _anchored(_titles(catalog), token_counts).checkpoint()
+    salts = _Salts(token_counts, rows_per_salt)
+    any_crowded = bool(anchors.filter("crowded").head(1))
+    none = F.lit(None).cast("struct<neg_score:double,neg_pop:int,id_track:string>")
+    asked = [*PID, "toks", *["near"] * ("near" in every.columns)]
+    left = every.select(*asked, none.alias("best"), F.lit(0).cast("bigint").alias("tried"))
+    done = []
+    rounds = list(_rounds(anchors, every.count()))
+    for i, (low, high) in enumerate(rounds):
+        mine = anchors.filter(F.floor("bound").between(low, high))
+        pairs = _held(left.withColumn("least", F.coalesce(-F.col("best.neg_score"), F.lit(0.0))), mine, salts)
+        found = pairs.select(*PID, _best_track(F.col("tracks"), F.col("base"), F.col("toks")).alias("found"), F.lit(1).alias("one"))
+        if any_crowded:
+            found = found.unionByName(_by_artist(pairs.filter("crowded"), catalog))
+        found = found.groupBy(*PID).agg(F.min("found").alias("found"), F.sum("one").alias("more"))
+        left = left.join(found, PID, "left").select(
+            *asked,
+            F.least("best", "found").alias("best"),
+            (F.col("tried") + F.coalesce("more", F.lit(0))).alias("tried"),
+        ).checkpoint()
+        if i < len(rounds) - 1:
+            # A later title's bound lies below the next range's upper end plus 1.
+            open_ = F.col("best").isNull() | (-F.col("best.neg_score") < rounds[i + 1][1] + 1)
+            done.append(left.filter(~open_))
+            left = left.filter(open_)
+    for more in done:
+        left = left.unionByName(more)
+    return left.filter("best is not null").join(every.select(*PID, "pkey"), PID).select(
+        "pkey", "best.id_track", (-F.col("best.neg_score")).alias("score"), "tried"
     )
 
 
-def match_keyed(
-    rows: DataFrame,
-    id_col: str,
-    text_col: str,
-    tracks: DataFrame,
-    weights: DataFrame | None = None,
-    **salting,
-) -> DataFrame:
+def _by_artist(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Scores of a crowded title's tracks that share an artist word with the phrase."""
+    words = catalog.select("ntoks", *_place(F.col("popularity"), F.col("id_track")), F.inline("extra"))
+    asked = pairs.select(*PID, "ntoks", "base", F.explode("toks").alias("token"))
+    per_track = asked.join(words, ["ntoks", "token"]).groupBy(*PID, "ntoks", "base", "neg_pop", "id_track").agg(F.sum("weight").alias("more"))
+    found = F.struct((-(F.col("base") + F.col("more"))).alias("neg_score"), "neg_pop", "id_track")
+    return per_track.select(*PID, found.alias("found"), F.lit(0).alias("one"))
+
+
+def match_keyed(rows: DataFrame, id_col: str, text_col: str, tracks: DataFrame, weights: DataFrame | None = None, **salting) -> DataFrame:
     """Best track for each row of ``rows`` by its text; rows without a candidate are dropped.
 
     Returns ``id_col, id_track, score``. The join back to the rows is on the phrase key;
@@ -275,19 +253,20 @@ def match_tracks(cleaned_posts: DataFrame, tracks: DataFrame, **salting) -> Data
     )
 
 
-def candidate_counts(phrases: DataFrame, tracks: DataFrame, **salting) -> DataFrame:
+def candidate_counts(phrases: DataFrame, tracks: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Per distinct phrase key: its number of words and of catalog titles and tracks that qualify.
 
-    A diagnostic for the matcher's cost, which grows with qualifying titles per phrase.
+    This lists every candidate, which grows with phrases times titles; the matcher doesn't.
     """
-    found = candidates(phrases, tracks, **salting)
-    per_title = found.catalog.groupBy("nkey").agg(F.count(F.lit(1)).alias("tracks"))
-    per_phrase = found.pairs.join(per_title, "nkey").groupBy(*PID).agg(
-        F.count(F.lit(1)).alias("candidate_titles"), F.sum("tracks").alias("candidate_tracks")
-    )
-    return found.keys.join(per_phrase, PID, "left").select(
+    shared_dir(phrases.sparkSession)
+    every = distinct_phrases(phrases).checkpoint()
+    token_counts = _token_counts(every)
+    titles = _catalog(tracks, None).groupBy("ntoks").agg(F.count(F.lit(1)).alias("tracks"), F.lit(0.0).alias("bound"))
+    pairs = _held(every.withColumn("least", F.lit(0.0)), _anchored(titles, token_counts), _Salts(token_counts, rows_per_salt))
+    per_phrase = pairs.groupBy(*PID).agg(F.count(F.lit(1)).alias("candidate_titles"), F.sum("tracks").alias("candidate_tracks"))
+    return every.join(per_phrase, PID, "left").select(
         "pkey",
-        F.size(F.split("pkey", " ")).alias("words"),
+        F.size("toks").alias("words"),
         F.coalesce("candidate_titles", F.lit(0)).cast("bigint").alias("candidate_titles"),
         F.coalesce("candidate_tracks", F.lit(0)).cast("bigint").alias("candidate_tracks"),
     )
