@@ -8,6 +8,8 @@ themselves, and only where it is unset.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,12 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
     _run_dirs.remove(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch_dirs(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end all folders that run_dir() gave out inside; results must be written elsewhere by then."""
+    before = set(_run_dirs)
+    yield
+    for path in _run_dirs - before:
+        remove_run_dir(spark, path)
