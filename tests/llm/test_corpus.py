@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trackflow.llm import bytebpe, licenses, linerules, mixing, setjoin, substrings, tokenfiles, topk, toxicity
+from trackflow.llm import bytebpe, licenses, linerules, mixing, quality, setjoin, substrings, tokenfiles, topk, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -68,6 +68,9 @@ def test_near_duplicates_lose_no_link(docs, shingle, percent):
     got = setjoin.near_duplicates(docs, shingle, percent).collect()
     assert {r.doc_id: r.component_id for r in got} == smallest
     assert sorted(r.doc_id for r in got if r.kept) == sorted(set(smallest.values()))
+    left = setjoin.distinct_documents(docs, shingle, percent)
+    assert left.columns == docs.columns
+    assert sorted(left.collect()) == sorted(r for r in docs.collect() if r.doc_id == smallest[r.doc_id])
 
 
 def test_greatest_products_with_ties_and_odd_vectors(spark):
@@ -106,6 +109,32 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert sum({r.source: r.target for r in got}.values()) == pytest.approx(1.5 * sum(r[2] for r in rows))
 
 
+@pytest.mark.parametrize("sizes", [[4] * 8, [1, 2, 4, 8, 16, 32, 64, 0] * 5, [7] * 3000 + [3, 5, 9, 11] * 50])
+def test_mix_of_a_single_source_and_of_repeated_rows(spark, sizes):
+    # With 3,000 equal rows, a third of the table or more repeats one id and size.
+    rows = [(None if s == 7 else i, "a", s) for i, s in enumerate(sizes)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, source string, size bigint"), F.col("size")).collect()
+    assert len(got) == len(sizes) and {r.target for r in got} == {1.5 * sum(sizes)}
+    assert all(r.copies in ((1, 2) if r.size else (0,)) for r in got)
+    assert abs(sum(r.taken for r in got) - 1.5 * sum(sizes)) <= max(sizes)
+
+
+def test_mix_targets_equal_a_plain_version(spark):
+    sizes = {"b": 500, "a": 10, None: 80, "é": 2000, "z": 0, "c": 300}
+    names = [*sorted(s for s in sizes if s is not None), None]
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
+    want, left, open_ = {}, 1.5 * sum(sizes.values()), set(names)
+    while True:  # those above twice their size stop there, and the others share what is left
+        share = {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
+        over = {s for s in open_ if share[s] > 2 * sizes[s]}
+        if not over:
+            break
+        want |= {s: 2 * sizes[s] for s in over}
+        left, open_ = left - sum(2 * sizes[s] for s in over), open_ - over
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+    assert {r.source: r.target for r in mixing.source_targets(table).collect()} == pytest.approx(want | share)
+
+
 def test_line_rules_remove_what_a_host_repeats(spark):
     own = [" ".join(f"x{i}y{j}" for j in range(30)) for i in range(60)]
     rows = [(i, "h", t + "\nHome  About us" * (i % 2)) for i, t in enumerate(own)] + [(99, "h", None), (98, None, "a b c d e " * 9)]
@@ -178,6 +207,23 @@ def test_terms_neutral_alone_count_beside_others():
     assert toxic[kind == 1].mean() > 0.9 and toxic[kind == 0].mean() < 0.02
 
 
+@pytest.mark.parametrize("scorer,fit", [("quality", quality.fit), ("toxicity", toxicity.fit)])
+def test_labels_are_learned_and_held_out_texts_told_apart(spark, scorer, fit):
+    # Made-up texts: two kinds of words; some labels have no text, some texts no label, one key repeats.
+    rng = random.Random(9)
+    kinds = [[f"{c}{i}ing" for i in range(80)] for c in "xy"]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=30))) for i in range(1500)]
+    docs = spark.createDataFrame(rows + rows[:1] * 50 + [(None, "x1ing"), (5000, None)], "key bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)] + [(i, 1) for i in range(9000, 9900)] + [(None, 1), (3, None)], "key bigint, label int")
+    score = getattr(globals()[scorer], scorer)
+    got = docs.select("key", score(F.col("text"), fit(docs, labels, max_rows=900)).alias("score")).collect()
+    assert all(0 <= r.score <= 1 for r in got) and len(got) == 1552
+    held = [r for r in got if r.key is not None and 1000 <= r.key < 1500]
+    assert np.mean([(r.score >= 0.5) == r.key % 2 for r in held]) > 0.97
+    none = docs.select(score(F.col("text"), fit(docs, labels.filter("false"))).alias("score")).distinct().collect()
+    assert len(none) == 1 and none[0].score == pytest.approx({"quality": 0.5, "toxicity": 0}[scorer])
+
+
 def test_blocks_round_trip():
     for ids in ([], [5], [0, 2**32 - 1] * 400, [7] * 1000, list(range(3000))):
         packed = tokenfiles.pack(np.array(ids, np.uint32))
@@ -214,6 +260,12 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, docs):
 
 def test_empty_tables(docs):
     none = docs.filter("false")
-    for out in (substrings.remove_repeated_passages(none), setjoin.near_duplicates(none), mixing.mix(none, F.length("text")),
-                linerules.judge(none), licenses.find_licenses(none)):
+    for out in (substrings.remove_repeated_passages(none), setjoin.near_duplicates(none), setjoin.distinct_documents(none), mixing.mix(none, F.length("text")),
+                linerules.judge(none), licenses.find_licenses(none),
+                topk.nearest(none.select(F.col("doc_id").alias("id"), F.array(F.lit(1.0)).alias("vector")), "true")):
         assert out.count() == 0
+
+
+def test_token_files_of_an_empty_table(spark, docs, scratch):
+    tokenfiles.write_token_files(docs.filter("false"), f"{scratch}/none", os.path.join(TOKENIZERS, "word_bpe_49k.json"), end_id=1)
+    assert tokenfiles.read_token_files(spark, f"{scratch}/none").count() == 0

@@ -9,23 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fitted(labelled: DataFrame, fit: Callable[[pa.Array, pa.Array], bytes], max_rows: int) -> bytes:
-    """``fit(texts, labels)`` run in one task over at most ``max_rows`` rows of ``text, label, key``.
+def fitted(docs: DataFrame, labels: DataFrame, fit: Callable[[pa.Array, pa.Array], bytes], max_rows: int) -> bytes | None:
+    """``fit(texts, labels)`` run in one task over at most ``max_rows`` texts; None if no text is labelled.
 
-    The rows with the smallest hashed keys are taken, so reruns see the same sample in the
-    same order. Rows with a null label are left out. The keys are chosen before any text
-    is moved, and only the sample's texts reach the task.
+    ``docs`` has ``key, text``, ``labels`` has ``key, label``. The labelled keys with the
+    smallest hashes are taken, so reruns see the same sample in the same order. Keys are
+    chosen before any text is read, and only the sample's texts are moved. Null keys and
+    labels are left out. Of a repeated key its smallest label and text count.
     """
-    keys = labelled.filter("label is not null and key is not null").groupBy("key").agg(F.min("label").alias("label"))
-    chosen = keys.orderBy(F.xxhash64("key"), "key").limit(max_rows)
-    rows = labelled.select("key", "text").join(F.broadcast(chosen), "key")
+    known = labels.filter("label is not null and key is not null").groupBy("key").agg(F.min("label").alias("label"))
+    known = known.join(docs.select("key"), "key", "left_semi")
+    # Bounded by max_rows, so it can go to every task.
+    chosen = F.broadcast(known.orderBy(F.xxhash64("key"), "key").limit(max_rows))
+    rows = docs.select("key", "text").join(chosen, "key").groupBy("key").agg(F.min("text").alias("text"), F.min("label").alias("label"))
 
     def train(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
+        table = table.sort_by("key").combine_chunks()
         model = fit(table.column("text").combine_chunks(), table.column("label").combine_chunks())
         return pa.table({"model": pa.array([model], pa.binary())})
 
-    done = rows.select("key", "text", "label", F.lit(0).alias("all")).groupBy("all").applyInArrow(train, "model binary").first()
-    if done is None:
-        raise ValueError("no labelled rows to learn from")
-    return bytes(done[0])
+    done = rows.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(train, "model binary").first()
+    return None if done is None else bytes(done[0])

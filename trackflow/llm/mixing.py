@@ -55,7 +55,7 @@ def mix(docs: DataFrame, size: Column, source: str = "source", seed: int = 0, ke
     An input column of the same name as an added one is replaced. shares are arguments of
     source_targets. Copies are the whole part of target / source_size, and one more where
     the rounding says so. Draws depend on seed, key and size only, so reruns agree; rows
-    that agree in these are interchangeable. Documents of size 0 have no copies. A null
+    that agree in these are interchangeable, and take their number as read if there are very many. Documents of size 0 have no copies. A null
     source is a source of its own. An empty table gives an empty table.
     """
     spark = docs.sparkSession
@@ -78,6 +78,10 @@ def mix(docs: DataFrame, size: Column, source: str = "source", seed: int = 0, ke
     open_ = with_target.filter((F.col("size") > 0) & (part > 1e-9)).select(
         F.xxhash64(F.col("source").isNull(), "source").alias("source"), like.alias("like"), "row", "draw", "size", part.alias("part")
     )
+    # Rows that repeat one key and size very often would all be in one group, so they draw by their number as well.
+    often = open_.groupBy("draw").count().filter(F.col("count") > GROUP).select("draw", F.lit(True).alias("often"))
+    own = F.when(F.col("often"), F.xxhash64("draw", "row")).otherwise(F.col("draw"))
+    open_ = open_.join(often, "draw", "left").withColumn("draw", own).drop("often")
     rounded = _round(open_)
     extra = rounded.filter("taken").select("row", F.lit(1).alias("extra"))
     copies = F.when(F.col("size") > 0, F.floor("times") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("int")
@@ -129,7 +133,9 @@ def _pivot(items: Column, level: int) -> Column:
         both = a["part"] + b["part"]
         up = both >= 1
         # Below 1 one gets nothing and the other all; from 1 on one gets 1 and the other the rest.
-        first = _uniform(b["draw"], level) < F.when(up, (1 - b["part"]) / (2 - both)).otherwise(a["part"] / both)
+        # What was carried can be exactly 0; two such parts have no share to draw by.
+        share = F.when(up, (1 - b["part"]) / (2 - both)).when(both > 0, a["part"] / both).otherwise(0.0)
+        first = _uniform(b["draw"], level) < share
         rest = F.when(up, both - 1).otherwise(both)
         ends = first == up
         settled = F.struct(F.when(ends, a["row"]).otherwise(b["row"]).alias("row"), up.alias("taken"))

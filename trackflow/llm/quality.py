@@ -53,9 +53,13 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([own, texts, own[again]]), (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def fit(labelled: DataFrame, max_rows: int = 8_000, epochs: int = 5) -> Embeddings:
-    """Learn from rows of ``key, text, label`` (0 or 1); at most max_rows of them, chosen by hashed key."""
-    return pickle.loads(fitted(labelled, lambda texts, labels: pickle.dumps(train(texts, labels, epochs)), max_rows))
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, epochs: int = 5) -> Embeddings:
+    """Learn from ``docs (key, text)`` and ``labels (key, label)``, 0 or 1, by at most max_rows texts: see fitted().
+
+    Without labelled texts, every text scores 0.5.
+    """
+    model = fitted(docs, labels, lambda texts, kinds: pickle.dumps(train(texts, kinds, epochs)), max_rows)
+    return pickle.loads(model) if model else Embeddings(np.zeros(1 << BUCKET_BITS), 0.0)
 
 
 def train(column: pa.Array, labels: pa.Array, epochs: int = 5, seed: int = 7) -> Embeddings:

@@ -55,15 +55,19 @@ def held_out(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
 
 
-def _labelled(spark: SparkSession, root: str, label: str, held: Column) -> DataFrame:
-    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~held).select("doc_id", F.col(label).alias("label"))
-    return _documents(spark, root).select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "key")
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("key"), "text")
+
+
+def _labels(spark: SparkSession, root: str, label: str, held: Column) -> DataFrame:
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~held)
+    return labels.select(F.col("doc_id").alias("key"), F.col(label).alias("label"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the chance that it is good text, learned from three of four labelled rows."""
     held = held_out("doc_id", 4, 2)
-    model = quality.fit(_labelled(spark, root, "quality", held))
+    model = quality.fit(_keyed(_documents(spark, root)), _labels(spark, root, "quality", held))
     scored = _documents(spark, root).select("doc_id", held.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -71,7 +75,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the chance that it is toxic, learned from four of five labelled rows."""
     held = held_out("doc_id", 5, 0)
-    model = toxicity.fit(_labelled(spark, root, "toxic", held))
+    model = toxicity.fit(_keyed(_documents(spark, root)), _labels(spark, root, "toxic", held))
     scored = _documents(spark, root).select("doc_id", held.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -85,9 +85,9 @@ def repeated(staged: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], ran
                 new[1:] = hashes[1:] != hashes[:-1]
                 once = hashes[new]
                 again = np.diff(np.append(np.flatnonzero(new), len(hashes))) > 1
-                borders = np.searchsorted(once, np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - bits))
-                parts = list(zip([0, *borders], [*borders, len(once)], strict=True))
-                full = [(k, a, b) for k, (a, b) in enumerate(parts) if b > a]
+                part = once >> np.uint64(64 - bits)
+                begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                full = list(zip(part[begin].tolist(), begin, np.append(begin[1:], len(once)), strict=True))
                 yield pa.record_batch(
                     {
                         "part": pa.array([k for k, _, _ in full], pa.int32()),

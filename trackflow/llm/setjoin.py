@@ -30,32 +30,50 @@ from pyspark.sql import functions as F
 from trackflow.llm.repeats import gathered, ranges_for, repeated, stage, unstaged
 from trackflow.llm.words import FOLDED_WORDS, chunks, contains, mix, scan, sequences
 from trackflow.operators.graph import connected_components
-from trackflow.session import run_dir
+from trackflow.session import remove_run_dir, run_dir
 
 #: Shingles of one cluster that a task compares; larger clusters are cut into slices.
 SLICE_SHINGLES = 1 << 19
 GROUP_SETS = 64
+#: Rows to drop whose numbers are sent to every task; a longer list is joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
-                    text: str = "text", with_text: bool = False) -> DataFrame:
-    """The documents with ``n_shingles``, ``component_id`` and ``kept``.
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without their text, with ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs of characters other than space and ASCII white space, A-Z lower-cased.
     A text with fewer words than ``shingle`` has one shingle, its whole word sequence.
     component_id is the smallest id that links reach, the document's own included; kept
     marks one row of each component, that with the smallest id (the first such row as read).
-    The text column comes back only with ``with_text``, since that moves all texts once more.
     An input column with the name of an added one is replaced.
 
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows are
     copies of each other. A null id is never a component's id unless it has no other. An
     empty table gives an empty table. percent must be 70 or more.
     """
-    if not 70 <= percent <= 100:
-        raise ValueError("percent must be between 70 and 100")
+    rows = _classified(stage(docs, text), shingle, percent, _id(docs, id_column, text), run_dir(docs.sparkSession, "shingle-sets"))
+    return unstaged(docs.drop(text), rows, text, "n_shingles", "component_id", "kept")
+
+
+def distinct_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Whole documents, one of each group of near duplicates: the rows that near_duplicates() marks as kept."""
     spark = docs.sparkSession
     staged = stage(docs, text)
+    path = run_dir(spark, "shingle-sets")
+    # Only the numbers of the other rows are carried on, and no text is moved again for few of them.
+    gone = _classified(staged, shingle, percent, _id(docs, id_column, text), path).filter("not kept").select("row").checkpoint()
+    remove_run_dir(spark, path)
+    if gone.count() <= BROADCAST_ROWS:
+        gone = F.broadcast(gone)
+    return unstaged(docs, staged.join(gone, "row", "left_anti"), text)
+
+
+def _classified(staged: DataFrame, shingle: int, percent: int, id_: str, path: str) -> DataFrame:
+    """``row, other, n_shingles, component_id, kept`` for each staged row; the result is read from path."""
+    if not 70 <= percent <= 100:
+        raise ValueError("percent must be between 70 and 100")
+    spark = staged.sparkSession
     size = staged.agg(F.sum(F.length("text"))).first()[0] or 0
     marks = repeated(
         staged,
@@ -81,26 +99,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
                 counts.append(len(s))
                 shared.append(found.view(np.int64) if len(found) else None)
                 packed.append(s.tobytes() if len(found) else None)
-        out = {
+        return pa.table({
             "row": rows.column("row"),
             "other": rows.column("other"),
             "key": pa.array(keys, pa.binary()),
             "n_shingles": pa.array(counts, pa.int64()),
             "parts": pa.array(shared, pa.list_(pa.int64())),
             "shingles": pa.array(packed, pa.binary()),
-        }
-        return pa.table(out | ({"text": rows.column("text")} if with_text else {}))
+        })
 
     other = staged.schema["other"].dataType.simpleString()
-    path = run_dir(spark, "shingle-sets")
     (
         staged.select("block", "row", "text", "other")
         .groupBy("block")
         .cogroup(marks.groupBy("block"))
         .applyInArrow(
             sets,
-            f"row bigint, other {other}, key binary, n_shingles bigint, parts array<bigint>, shingles binary"
-            + ", text string" * with_text,
+            f"row bigint, other {other}, key binary, n_shingles bigint, parts array<bigint>, shingles binary",
         )
         .write.option("compression", "zstd")
         .parquet(path)
@@ -111,14 +126,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     with_class = every.drop("parts", "shingles").join(
         joined.withColumnRenamed("node", "key"), "key", "left"
     ).withColumn("class", F.coalesce("component", "key"))
-    order = F.struct(F.col(_id(docs, id_column, text)).isNull(), F.col(_id(docs, id_column, text)).alias("id"), F.col("row"))
-    first = with_class.groupBy("class").agg(F.min(order).alias("first"))
-    out = with_class.join(first, "class").select(
-        *every.drop("parts", "shingles", "key").columns,
+    order = F.struct(F.col(id_).isNull(), F.col(id_).alias("id"), F.col("row"))
+    # Stored, so that Spark may split the rows of a class that very many share.
+    first = with_class.groupBy("class").agg(F.min(order).alias("first")).checkpoint()
+    return with_class.join(first, "class").select(
+        "row",
+        "other",
+        "n_shingles",
         F.col("first.id").alias("component_id"),
         (F.col("first.row") == F.col("row")).alias("kept"),
     )
-    return unstaged(docs if with_text else docs.drop(text), out, text, "n_shingles", "component_id", "kept")
 
 
 def _id(docs: DataFrame, id_column: str, text: str) -> str:
@@ -234,7 +251,9 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
         pairs = connect(sets, percent, side)
         return pa.table({k: pa.array([keys[p[i]] for p in pairs], pa.binary()) for i, k in enumerate("uv")})
 
-    return dealt.groupBy("component", "a", "b").applyInArrow(compare, "u binary, v binary").checkpoint()
+    links = dealt.groupBy("component", "a", "b").applyInArrow(compare, "u binary, v binary").checkpoint()
+    remove_run_dir(spark, path)
+    return links
 
 
 def connect(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:

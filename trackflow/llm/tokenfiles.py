@@ -10,7 +10,6 @@ Parquet files, with the documents' ids and lengths.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.words import FOLDED_WORDS, chunks, scan
+from trackflow.llm.words import FOLDED_WORDS, chunks, contains, scan
 
 BLOCK = 512
 PERCENTILE = 90
 #: A control character, which is one token where it stands alone.
 MARK = "\x01"
 #: Encoded words that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 3_000_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -98,7 +97,7 @@ def unpack(data: bytes, only: int | None = None) -> np.ndarray:
 
 
 class _Words:
-    """Encoded words that a worker remembers, as stretches of one array."""
+    """Encoded words that a worker remembers: ordered hashes, and each word's stretch of one array of ids."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -110,48 +109,45 @@ class _Words:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, encoded together with a mark after each; a word that holds the mark goes alone."""
-        out = [np.array(self._ids(w), np.uint32).tobytes() if MARK in w else b"" for w in words]
-        plain = [i for i, w in enumerate(words) if MARK not in w]
-        for at in range(0, len(plain), 1000):
-            part = plain[at : at + 1000]
-            ids = np.array(self._ids("".join(f"{words[i]} {MARK} " for i in part)), np.uint32)
-            ends, data, start = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes(), 0
-            for i, end in zip(part, ends, strict=True):
-                out[i], start = data[start:end], end + 4
-        return out
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words together, with a mark after each; those that hold the mark go alone."""
+        mark = MARK.encode()
+        odd = [i for i, w in enumerate(words) if mark in w]
+        plain = np.delete(np.arange(len(words)), odd)
+        parts = [b"".join(words[i] + b" " + mark + b" " for i in plain[at : at + 1000]) for at in range(0, len(plain), 1000)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(self._ids(part.decode()) for part in parts)])
+        closing = ids == self.mark
+        alone = [self._ids(words[i].decode()) for i in odd]
+        sizes = np.append(np.diff(np.flatnonzero(closing), prepend=-1) - 1, np.array([len(x) for x in alone], np.int64))
+        places = np.empty(len(words), np.int64)
+        places[np.append(plain, np.array(odd, np.int64))] = len(self.ends) - 1 + np.arange(len(words))
+        self.ids = np.concatenate([self.ids, ids[~closing], *alone])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.places = np.insert(self.hashes, at, hashes), np.insert(self.places, at, places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each text's closed by end_id, and the number of each text's ids."""
-        if len(self.known) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED:
             self.forget()
         words = scan(texts, FOLDED_WORDS, part_signs=True)
         hashes, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        places = list(map(self.known.get, keys))
-        new = [i for i, at in enumerate(places) if at is None]
-        if new:
+        new = np.flatnonzero(~contains(self.hashes, hashes))
+        if len(new):
             data = words.data.tobytes()
-            begin, end = words.starts[first].tolist(), words.ends[first].tolist()
-            encoded = self._words([data[begin[i] : end[i]].decode() for i in new])
-            for i, ids in zip(new, encoded, strict=True):
-                places[i] = self.known[keys[i]] = len(self.ends) - 1
-                self.ids.frombytes(ids)
-                self.ends.append(len(self.ids))
+            begin, end = words.starts[first[new]].tolist(), words.ends[first[new]].tolist()
+            self._learn(hashes[new], [data[a:b] for a, b in zip(begin, end, strict=True)])
+        place = self.places[np.searchsorted(self.hashes, hashes)][back]
         # The closing id goes in as one more word after each text's last.
-        at_end = len(self.ids)
-        store = np.append(np.frombuffer(self.ids, np.uint32) if at_end else np.zeros(0, np.uint32), np.uint32(end_id))
-        ends = np.frombuffer(self.ends, np.int64)
-        place = np.array(places, np.int64)[back]
-        begin = np.insert(ends[place], words.first[1:], at_end)
-        size = np.insert(ends[place + 1] - ends[place], words.first[1:], 1)
+        store, at_end = np.append(self.ids, np.uint32(end_id)), len(self.ids)
+        begin = np.insert(self.ends[place], words.first[1:], at_end)
+        size = np.insert(self.ends[place + 1] - self.ends[place], words.first[1:], 1)
         upto = np.concatenate([[0], np.cumsum(size)])
         ids = store[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
         return ids, np.diff(upto[words.first + np.arange(len(words.first))])

@@ -14,6 +14,7 @@ holds the rest near 0, so that long clean texts don't add up noise.
 
 from __future__ import annotations
 
+import math
 import pickle
 from dataclasses import dataclass
 
@@ -76,9 +77,14 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return unique_by_text(np.concatenate(texts), np.concatenate(hashes) >> np.uint64(64 - BUCKET_BITS))
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, epochs: int = 12) -> Machine:
-    """Learn from rows of ``key, text, label`` (0 or 1); at most max_rows of them, chosen by hashed key."""
-    return pickle.loads(fitted(labelled, lambda texts, labels: pickle.dumps(train(texts, labels, epochs)), max_rows))
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, epochs: int = 12) -> Machine:
+    """Learn from ``docs (key, text)`` and ``labels (key, label)``, 0 or 1, by at most max_rows texts: see fitted().
+
+    Without labelled texts, every text scores close to 0.
+    """
+    model = fitted(docs, labels, lambda texts, kinds: pickle.dumps(train(texts, kinds, epochs)), max_rows)
+    none = np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros((0, FACTORS), np.float32)
+    return pickle.loads(model) if model else Machine(-math.inf, *none)
 
 
 def train(column: pa.Array, labels: pa.Array, epochs: int = 12, seed: int = 7) -> Machine:
