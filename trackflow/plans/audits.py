@@ -10,6 +10,7 @@ from trackflow.operators.enrich import cleaned_nowplaying, feature_dimension
 from trackflow.operators.graph import artist_components
 from trackflow.operators.matching import candidate_counts, match_tracks, phrase_key
 from trackflow.operators.rerank import tfidf_match
+from trackflow.operators.similar import similar_tracks
 from trackflow.operators.stopwords import remove_stop_words
 from trackflow.operators.tables import BATCH_STAMP
 from trackflow.operators.views import display_rows
@@ -172,3 +173,8 @@ def track_popularity_history_job(spark: SparkSession, root: str) -> DataFrame:
     )
     stamp = F.try_to_timestamp("batch", F.lit(BATCH_STAMP))
     return analytics.popularity_periods(searched.union(typed_lines(spark, root).select("id_track", stamp.alias("at"), "popularity")))
+
+
+def similar_sounding_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each track the 10 others that sound most like it."""
+    return similar_tracks(feature_dimension(landed.read_feature_responses(use_utc(spark), root)), k=10)
