@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.words import FOLDED_WORDS, chunks, contains, scan
+from trackflow.llm.words import FOLDED_WORDS, chunks, scan
 
 BLOCK = 512
 PERCENTILE = 90
@@ -26,6 +26,7 @@ PERCENTILE = 90
 MARK = "\x01"
 #: Encoded words that a worker remembers before it starts anew.
 REMEMBERED = 3_000_000
+SLOT_BITS = 22
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -96,8 +97,27 @@ def unpack(data: bytes, only: int | None = None) -> np.ndarray:
     return rows.ravel()[: n if only is None else max(0, n - only * BLOCK)]
 
 
+class _Grown:
+    """An array that takes more values at its end without a copy each time."""
+
+    def __init__(self, values: np.ndarray):
+        self.room, self.size = values, len(values)
+
+    def add(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self.room):
+            self.room = np.concatenate([self.room[: self.size], np.empty(size, self.room.dtype)])
+        self.room[self.size : size] = values
+        self.size = size
+
+
 class _Words:
-    """Encoded words that a worker remembers: ordered hashes, and each word's stretch of one array of ids."""
+    """Encoded words that a worker remembers.
+
+    Each word has a number and a stretch of one array of ids. A table finds the number by the
+    word's hash; of two words in one slot, the later one is kept, and the other is encoded
+    again when it comes back. Word 0 is the closing id.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -109,14 +129,14 @@ class _Words:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.hashes, self.numbers = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
+        self.ids, self.ends = _Grown(np.zeros(1, np.uint32)), _Grown(np.array([0, 1], np.int64))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        """Encode new words together, with a mark after each; those that hold the mark go alone."""
+    def _learn(self, words: list[bytes]) -> np.ndarray:
+        """Encode new words together, with a mark after each; those that hold the mark go alone. Gives their numbers."""
         mark = MARK.encode()
         odd = [i for i, w in enumerate(words) if mark in w]
         plain = np.delete(np.arange(len(words)), odd)
@@ -125,31 +145,34 @@ class _Words:
         closing = ids == self.mark
         alone = [self._ids(words[i].decode()) for i in odd]
         sizes = np.append(np.diff(np.flatnonzero(closing), prepend=-1) - 1, np.array([len(x) for x in alone], np.int64))
-        places = np.empty(len(words), np.int64)
-        places[np.append(plain, np.array(odd, np.int64))] = len(self.ends) - 1 + np.arange(len(words))
-        self.ids = np.concatenate([self.ids, ids[~closing], *alone])
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.places = np.insert(self.hashes, at, hashes), np.insert(self.places, at, places)
+        numbers = np.empty(len(words), np.int32)
+        numbers[np.append(plain, np.array(odd, np.int64))] = self.ends.size - 1 + np.arange(len(words))
+        self.ends.add(self.ids.size + np.cumsum(sizes))
+        self.ids.add(np.concatenate([ids[~closing], *alone]))
+        return numbers
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each text's closed by end_id, and the number of each text's ids."""
-        if len(self.hashes) > REMEMBERED:
+        if self.ends.size > REMEMBERED:
             self.forget()
         words = scan(texts, FOLDED_WORDS, part_signs=True)
-        hashes, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = np.flatnonzero(~contains(self.hashes, hashes))
-        if len(new):
+        slots = (words.hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        numbers = self.numbers[slots]
+        missed = np.flatnonzero(self.hashes[slots] != words.hashes)
+        if len(missed):
+            new, first, back = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
+            at = missed[first]
             data = words.data.tobytes()
-            begin, end = words.starts[first[new]].tolist(), words.ends[first[new]].tolist()
-            self._learn(hashes[new], [data[a:b] for a, b in zip(begin, end, strict=True)])
-        place = self.places[np.searchsorted(self.hashes, hashes)][back]
-        # The closing id goes in as one more word after each text's last.
-        store, at_end = np.append(self.ids, np.uint32(end_id)), len(self.ids)
-        begin = np.insert(self.ends[place], words.first[1:], at_end)
-        size = np.insert(self.ends[place + 1] - self.ends[place], words.first[1:], 1)
+            learned = self._learn([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
+            numbers[missed] = learned[back]
+            last = len(new) - 1 - np.unique(slots[at][::-1], return_index=True)[1]
+            self.hashes[slots[at[last]]], self.numbers[slots[at[last]]] = new[last], learned[last]
+        self.ids.room[0] = end_id
+        numbers = np.insert(numbers, words.first[1:], 0)
+        begin = self.ends.room[numbers]
+        size = self.ends.room[numbers + 1] - begin
         upto = np.concatenate([[0], np.cumsum(size)])
-        ids = store[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
+        ids = self.ids.room[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
         return ids, np.diff(upto[words.first + np.arange(len(words.first))])
 
 
