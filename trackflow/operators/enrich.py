@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import parse_created_at, post_url
-from trackflow.operators.matching import match_tracks
+from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.schemas import FACT, FEATURE_NAMES
 from trackflow.session import shared_dir
 from trackflow.sources.posts import nowplaying_posts, with_cleaned
@@ -56,15 +56,20 @@ def cleaned_nowplaying(posts: DataFrame, materialize: bool = True) -> DataFrame:
     return cleaned.checkpoint(eager=True)
 
 
-def assemble_fact(posts: DataFrame, matched: DataFrame, tracks: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The 22 fact columns, in stored order, mode last, narrowed to the stored types."""
-    track_cols = tracks.select(
+def _packed(tracks: DataFrame) -> DataFrame:
+    """Catalog tracks with the columns that a fact row stores."""
+    return tracks.select(
         "id_track",
         "name",
         "popularity",
         pack_artist_ids("artists").alias("artists_id"),
         pack_artist_names("artists").alias("artists_name"),
     )
+
+
+def assemble_fact(posts: DataFrame, matched: DataFrame, tracks: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The 22 fact columns, in stored order, mode last, narrowed to the stored types."""
+    track_cols = _packed(tracks)
     post_cols = posts.select(
         F.col("id").alias("id_tweet"),
         F.col("cleaned").alias("text_tweet"),
@@ -86,6 +91,25 @@ def enrich_posts(posts: DataFrame, tracks: DataFrame, features: DataFrame, **sal
     return assemble_fact(cleaned, matched, tracks, feature_dimension(features))
 
 
+def rematch_fact(fact: DataFrame, tracks: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Fact rows matched again by their stored text, with the track that they had as ``old_id_track``.
+
+    A row for which the catalog now gives another track takes all columns of that track, its
+    features included; every other row stays as it is. So a second run changes nothing.
+    """
+    found = match_keyed(fact, "id_tweet", "text_tweet", tracks).select("id_tweet", F.col("id_track").alias("found"))
+    moved = fact.select("id_tweet", "id_track").join(found, "id_tweet").filter(~F.col("found").eqNullSafe(F.col("id_track")))
+    fresh = attach_features(moved.select("id_tweet", F.col("found").alias("id_track")), dimension).join(_packed(tracks), "id_track")
+    of_track = [f for f in FACT.fields if f.name in fresh.columns and f.name != "id_tweet"]
+    new = fresh.select("id_tweet", F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in of_track]).alias("new"))
+    names = {f.name for f in of_track}
+    columns = [
+        F.when(F.col("new").isNotNull(), F.col("new")[f.name]).otherwise(F.col(f.name)).alias(f.name) if f.name in names else F.col(f.name)
+        for f in FACT.fields
+    ]
+    return fact.join(new, "id_tweet", "left").select(*columns, F.col("id_track").alias("old_id_track"))
+
+
 def enrich_from_searches(posts: DataFrame, searches: DataFrame, features: DataFrame) -> DataFrame:
     """The batch job with the search service's own ranking instead of the catalog matcher.
 

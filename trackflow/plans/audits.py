@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from trackflow.operators import analytics, sketches
 from trackflow.operators.enrich import cleaned_nowplaying, feature_dimension
 from trackflow.operators.graph import artist_components
+from trackflow.operators.listening import listening_sessions, weekly_song_chart
 from trackflow.operators.matching import candidate_counts, match_tracks, phrase_key
 from trackflow.operators.rerank import tfidf_match
 from trackflow.operators.similar import similar_tracks
 from trackflow.operators.stopwords import remove_stop_words
 from trackflow.operators.tables import BATCH_STAMP
 from trackflow.operators.views import display_rows
+from trackflow.plans.ingest import BEST_TRACK_PER_POST_SQL, NOWPLAYING_ROWS_SQL
 from trackflow.plans.history import fact_from_history, history_lines, typed_lines
 from trackflow.schemas import CHART_METRICS, FACT_COLUMNS
 from trackflow.session import shared_dir, use_utc
@@ -61,6 +63,18 @@ def artist_weekly_mentions_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_weekly_mentions(posts, matched, tracks)
 
 
+def weekly_song_chart_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The most posted songs of each week, all versions of a song taken together."""
+    posts, tracks, matched = _matched(spark, root)
+    return weekly_song_chart(posts, matched, tracks, k)
+
+
+def listening_sessions_job(spark: SparkSession, root: str, pause_minutes: int = 30) -> DataFrame:
+    """What each account played in a row."""
+    posts, _, matched = _matched(spark, root)
+    return listening_sessions(posts, matched, pause_minutes)
+
+
 def top_artists_by_mentions_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The artists named on the most matched posts."""
     _, tracks, matched = _matched(spark, root)
@@ -178,3 +192,41 @@ def track_popularity_history_job(spark: SparkSession, root: str) -> DataFrame:
 def similar_sounding_tracks_job(spark: SparkSession, root: str) -> DataFrame:
     """For each track the 10 others that sound most like it."""
     return similar_tracks(feature_dimension(landed.read_feature_responses(use_utc(spark), root)), k=10)
+
+
+# ---------------------------------------------------------------- the same results in DuckDB SQL
+
+_TIMED_SQL = f"""
+SELECT CAST(id AS BIGINT) AS id, first(author_id ORDER BY page_id) AS author_id,
+    first(try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ') ORDER BY page_id) AS posted
+FROM ({NOWPLAYING_ROWS_SQL}) GROUP BY id HAVING posted IS NOT NULL
+"""
+
+# Every account's posts, cut where more than 30 minutes pass between two.
+LISTENING_SESSIONS_SQL = f"""
+WITH timed AS ({_TIMED_SQL}), gaps AS (
+    SELECT *, coalesce(posted - lag(posted) OVER w > INTERVAL 30 MINUTES, true) AS starts FROM timed
+    WINDOW w AS (PARTITION BY author_id ORDER BY posted, id)
+), numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY author_id ORDER BY posted, id ROWS UNBOUNDED PRECEDING) AS session FROM gaps
+)
+SELECT author_id, min(posted) AS started_at, max(posted) AS ended_at, count(*) AS posts,
+    coalesce(list(id_track ORDER BY posted, id) FILTER (id_track IS NOT NULL), []) AS tracks
+FROM numbered LEFT JOIN ({BEST_TRACK_PER_POST_SQL}) ON id_tweet = id
+GROUP BY author_id, session
+"""
+
+# The 20 most posted songs of each week, compared with all charts before.
+WEEKLY_SONG_CHART_SQL = f"""
+WITH songs AS (
+    SELECT id_track, name, min(id_track) OVER (PARTITION BY name, list_transform(artists, lambda a: a.id)) AS song FROM tracks
+), counts AS (
+    SELECT CAST(date_trunc('week', posted) AS DATE) AS week, song, name, count(*) AS posts
+    FROM ({_TIMED_SQL}) JOIN ({BEST_TRACK_PER_POST_SQL}) ON id_tweet = id JOIN songs USING (id_track) GROUP BY ALL
+), chart AS (
+    SELECT *, row_number() OVER (PARTITION BY week ORDER BY posts DESC, song) AS position FROM counts QUALIFY position <= 20
+)
+SELECT c.week, c.position, c.song, c.name, c.posts,
+    max(p.position) FILTER (p.week = c.week - 7) AS last_week, min(p.position) AS peak, count(*) AS weeks
+FROM chart c JOIN chart p ON p.song = c.song AND p.week <= c.week GROUP BY ALL
+"""

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.operators.changes import AVERAGED, metrics_by_load, read_changes, table_changes, write_changes
+from trackflow.operators.enrich import feature_dimension, rematch_fact
 from trackflow.operators.tables import (
     append_rows,
     archive_batches,
@@ -121,6 +123,27 @@ def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
     return high_water_mark(typed_lines(spark, root))
 
 
+def fact_table_changes_job(spark: SparkSession, root: str, after: str | None = None) -> DataFrame:
+    """Each load's inserted and changed posts, stored for readers that follow the table; ``after`` gives later loads only."""
+    path = f"{run_dir(spark, 'fact_table_changes')}/changes"
+    write_changes(table_changes(typed_lines(spark, root)), path)
+    return read_changes(spark, path, after)
+
+
+def global_metrics_by_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole table's size and average metrics after each load."""
+    return metrics_by_load(typed_lines(spark, root))
+
+
+def rematch_stored_posts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded table matched again to today's catalog, written as a new table; archived batches stay."""
+    fact = load_history_table_job(spark, root)
+    dimension = feature_dimension(landed.read_feature_responses(spark, root))
+    path = f"{run_dir(spark, 'rematch_stored_posts')}/table"
+    rematch_fact(fact, landed.read_tracks(spark, root), dimension).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _INT = "'[+-]?[0-9]+'"
@@ -170,3 +193,31 @@ SELECT {_FACT_LIST} FROM (
     FROM ({TYPED_LINES_SQL})
 ) WHERE rn = 1
 """
+
+# Per load and post its last line, if the post is new or differs from its last line of the load before.
+TABLE_CHANGES_SQL = f"""
+WITH last_lines AS (
+    SELECT batch, {_FACT_LIST} FROM ({TYPED_LINES_SQL})
+    QUALIFY row_number() OVER (PARTITION BY batch, id_tweet ORDER BY line_no DESC) = 1
+), pairs AS (
+    SELECT n.*, o.id_tweet IS NULL AS new,
+        list_filter([{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in FACT_COLUMNS[1:])}],
+                    lambda c: c IS NOT NULL) AS differing
+    FROM last_lines n LEFT JOIN last_lines o ON o.id_tweet = n.id_tweet
+        AND o.batch = (SELECT max(b.batch) FROM last_lines b WHERE b.id_tweet = n.id_tweet AND b.batch < n.batch)
+)
+SELECT batch, CASE WHEN new THEN 'insert' ELSE 'update' END AS kind,
+    CASE WHEN new THEN [] ELSE differing END AS changed, {_FACT_LIST}
+FROM pairs WHERE new OR len(differing) > 0
+"""
+
+# The metrics of the whole table after each load, with the table built anew for each.
+METRICS_BY_LOAD_SQL = f"""
+WITH lines AS MATERIALIZED ({TYPED_LINES_SQL}), loads AS (SELECT DISTINCT batch FROM lines), tables AS (
+    SELECT loads.batch AS load, lines.* FROM loads JOIN lines ON lines.batch <= loads.batch
+    QUALIFY row_number() OVER (PARTITION BY loads.batch, id_tweet ORDER BY lines.batch DESC, line_no DESC) = 1
+)
+SELECT load AS batch, count(*) AS posts, count(DISTINCT id_track) AS tracks,
+    {", ".join(f"avg(CAST({m} AS DOUBLE)) AS avg_{m}" for m in AVERAGED)}
+FROM tables GROUP BY load
+"""
