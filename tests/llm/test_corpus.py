@@ -159,6 +159,45 @@ def test_license_notices(spark):
     assert {r.doc_id: {x.license for x in r.licenses} for r in got} == {0: {"MIT"}, 1: {"MIT"}, 2: set(), 3: set()}
 
 
+def test_short_license_wordings(spark):
+    wanted = {
+        "This project is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "The code is released under the Apache License 2.0.": {"Apache-2.0"},
+        "Licensed under the terms of the BSD 3-Clause license.": {"BSD-3-Clause"},
+        "// SPDX-License-Identifier: MIT\nint main;": {"MIT"},
+        "MIT License\n\nSome words": {"MIT"},
+        "a licence to fish, a public license of version 7": set(),
+    }
+    got = licenses.find_licenses(spark.createDataFrame([(t,) for t in wanted], "text string").withColumn("t", F.col("text"))).collect()
+    assert {r.t: {x.license for x in r.licenses} for r in got} == wanted
+
+
+def test_license_scan_equals_plain_dice(spark):
+    """Notices that lack some words, against every template in turn."""
+    def pairs(text):
+        words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
+        return set(zip(words, words[1:])), words
+
+    rng, rows = random.Random(5), []
+    for _, notice in licenses.TEMPLATES:
+        words = notice.split()
+        rows += [" ".join(w for w in words if rng.random() > lost) for lost in (0.0, 0.02, 0.05)]
+    rows = [r for r in rows if r]
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "i int, text string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        own, words = pairs(rows[r.i])
+        dice = []
+        for name, notice in licenses.TEMPLATES:
+            theirs, all_words = pairs(notice)
+            number = next((w for w in all_words if any(c.isdigit() for c in w)), None)
+            if number is None or number in words:
+                dice.append((-2 * len(own & theirs) / max(1, len(own) + len(theirs)), name))
+        best, name = min(dice, default=(0, ""))
+        whole = [(x.license, x.dice) for x in r.licenses if x.words == len(words)]
+        assert ((name, round(-best, 6)) in whole) == (best <= -0.9), rows[r.i]
+
+
 def test_license_notices_inside_other_text(spark):
     long = {n: t for n, t in licenses.TEMPLATES if len(t) > 100}
     around = "Words of another kind stand here and go on for a while.\n"

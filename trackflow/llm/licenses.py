@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices as they stand in files, by SPDX identifier.
+#: Notices as they stand in files, and the shortest wording that names a licence, by SPDX identifier.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
     (
         "Apache-2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -25,8 +26,7 @@ TEMPLATES = [
         on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
         the specific language governing permissions and limitations under the License.""",
     ),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "MIT License"),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -50,7 +50,7 @@ TEMPLATES = [
         IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
         PERFORMANCE OF THIS SOFTWARE.""",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", "GNU General Public License, version 3"),
     (
         "GPL-3.0-or-later",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
@@ -91,7 +91,10 @@ TEMPLATES = [
         WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
         USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
     ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("ISC", "ISC License"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
     (
         "GPL-2.0-or-later",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
@@ -100,7 +103,7 @@ TEMPLATES = [
         without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
         Public License for more details.""",
     ),
-    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
     (
         "LGPL-2.1-or-later",
         """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General
@@ -109,7 +112,7 @@ TEMPLATES = [
         without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General
         Public License for more details.""",
     ),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
     (
         "LGPL-3.0-or-later",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General
@@ -118,7 +121,7 @@ TEMPLATES = [
         without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General
         Public License for more details.""",
     ),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
     (
         "AGPL-3.0-or-later",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General
@@ -138,12 +141,18 @@ TEMPLATES = [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC0-1.0", "CC0 1.0"),
 ]
+# The tag that names the licence of a source file.
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES})]
+
+#: Words of many notices and texts, which tell little about a licence.
+COMMON_WORDS = {"general", "identifier", "international", "license", "licensed", "public", "version"}
 
 
 def normalised(text: Column) -> Column:
@@ -162,9 +171,9 @@ def marking_words(pairs: list[str], least: float) -> list[str]:
     """Words of which every text that reaches the threshold has at least one.
 
     Such a text lacks at most a share of 1 - least of the template's pairs, so the words of
-    any larger share will do. Long words, which are rare, are taken first.
+    any larger share will do. Long words, which are rare, are taken first, and common ones last.
     """
-    words = sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w))
+    words = sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (w in COMMON_WORDS or len(w) < 3, -len(w), w))
     for n in range(1, len(words) + 1):
         if sum(any(w in words[:n] for w in p.split(" ")) for p in pairs) > (1 - least) * len(pairs):
             return words[:n]
@@ -219,16 +228,20 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, text: str = "text",
     places = sorted({p for t in known for p in window_places(t.words, marking_words(t.pairs, least))})
     marks = F.array(*map(F.lit, sorted({word for word, _, _ in places})))
 
+    notices = F.array(*[F.struct(
+        F.lit(t.license).alias("license"),
+        F.array(*map(F.lit, t.pairs)).alias("pairs"),
+        F.lit(next((w for w in t.words if any(c.isdigit() for c in w)), None)).cast("string").alias("number"),
+    ) for t in known])
+
     def best(part: Column) -> Column:
-        size, matches = F.size(part["pairs"]), []
-        for t in known:
-            n = len(t.pairs)
-            number = next((w for w in t.words if any(c.isdigit() for c in w)), None)
-            named = F.lit(True) if number is None else F.array_contains(F.split(F.array_join(part["pairs"], " "), " "), number)
-            shared = F.size(F.array_intersect(part["pairs"], F.array(*map(F.lit, t.pairs))))
-            dice = F.when((size >= least * n) & (size <= n / least) & named, 2 * shared / (size + n)).otherwise(0.0)
-            matches.append(F.struct((-dice).alias("order"), F.lit(t.license).alias("license"), part["words"].alias("words")))
-        return F.array_min(F.array(*matches))
+        size = F.size(part["pairs"])
+        near = F.filter(notices, lambda t: (size >= least * F.size(t["pairs"])) & (size <= F.size(t["pairs"]) / least))
+        versions = F.filter(near, lambda t: t["number"].isNull() | F.array_contains(F.split(F.array_join(part["pairs"], " "), " "), t["number"]))
+        return F.array_min(F.transform(versions, lambda t: F.struct(
+            (-2 * F.size(F.array_intersect(part["pairs"], t["pairs"])) / (size + F.size(t["pairs"]))).alias("order"),
+            t["license"].alias("license"), part["words"].alias("words"),
+        )))
 
     def matches(texts: Column) -> Column:
         sized = F.transform(texts, lambda x: F.struct(word_pairs(x).alias("pairs"), F.size(x).alias("words")))
@@ -242,8 +255,8 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, text: str = "text",
         F.filter(m["inside"], lambda x: ~F.exists(m["parts"], lambda y: (y["license"] == x["license"]) & (y["order"] <= x["order"]))
                  & ~F.exists(m["inside"], lambda y: (y["license"] == x["license"]) & (y < x))),
     )))
-    notices = F.array_sort(F.array_distinct(F.transform(found, lambda x: F.struct(
+    licenses = F.array_sort(F.array_distinct(F.transform(found, lambda x: F.struct(
         x["license"].alias("license"), F.round(-x["order"], 6).alias("dice"), x["words"].alias("words")
     ))))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "licenses")]
-    return docs.select(*rest, F.coalesce(notices, F.array().cast("array<struct<license:string,dice:double,words:int>>")).alias("licenses"))
+    return docs.select(*rest, F.coalesce(licenses, F.array().cast("array<struct<license:string,dice:double,words:int>>")).alias("licenses"))
