@@ -282,6 +282,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, scratch):
         at += len(ids)
 
 
+def test_token_files_know_special_strings(spark, scratch):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    # Made up for the test: texts that spell the tokenizer's own special strings.
+    texts = ["plain words", "one<|endoftext|>two", None, "<|startoftext|>", "", "A <|ENDOFTEXT|> b", "x <|endoftext|><|endoftext|> it's"]
+    tokenfiles.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), f"{scratch}/ids", path, end_id=1)
+    got = {r.doc_id: np.frombuffer(r.tokens, "<u4").tolist() for r in tokenfiles.read_token_files(spark, f"{scratch}/ids").collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert got == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(spark, docs):
     with open(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()

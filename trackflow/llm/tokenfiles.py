@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.words import FOLDED_WORDS, chunks, scan
+from trackflow.llm.words import FOLDED_WORDS, chunks, scan, text_bytes
 
 BLOCK = 512
 PERCENTILE = 90
@@ -124,6 +125,7 @@ class _Words:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenizer.encode_special_tokens = True
         (self.mark,) = self._ids(MARK)
         self.forget()
@@ -153,6 +155,22 @@ class _Words:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each text's closed by end_id, and the number of each text's ids."""
+        held = text_bytes(texts)[0].tobytes()
+        special = [s for s in self.special if s.encode() in held]
+        return self._encode_with_special(texts, end_id, special) if special else self._encode_words(texts, end_id)
+
+    def _encode_with_special(self, texts: pa.Array, end_id: int, special: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As encode(); texts that hold special strings are encoded whole, as these can split words."""
+        holds = np.any([pc.fill_null(pc.match_substring(texts, s), False).to_numpy(zero_copy_only=False) for s in special], axis=0)
+        ids, sizes = self._encode_words(pc.if_else(pa.array(holds), pa.scalar("", texts.type), texts), end_id)
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
+        self.tokenizer.encode_special_tokens = False
+        for i in np.flatnonzero(holds):
+            parts[i] = np.append(self._ids(texts[i].as_py()), np.uint32(end_id))
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.array([len(part) for part in parts], np.int64)
+
+    def _encode_words(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         if self.ends.size > REMEMBERED:
             self.forget()
         words = scan(texts, FOLDED_WORDS, part_signs=True)
@@ -186,7 +204,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     tokenizer is the path of a tokenizer file, readable on every executor. It must drop white
     space, ignore case, and join no characters across it or between an ASCII letter or digit and an ASCII
     sign after it, so that each distinct word needs encoding only once.
-    No special tokens are recognised. end_id closes each document. Null and empty texts
+    Special tokens are recognised where a text spells them, and none are added; end_id closes each document. Null and empty texts
     are just end_id. Rows that share an id follow each other, ordered by a hash of their text.
     """
 
