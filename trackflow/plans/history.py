@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.operators import buckets
 from trackflow.operators.changes import AVERAGED, metrics_by_load, read_changes, table_changes, write_changes
 from trackflow.operators.enrich import feature_dimension, rematch_fact
 from trackflow.operators.tables import (
@@ -28,6 +29,8 @@ from trackflow.sources.history import quarantine_lines, read_batch_lines
 # Default stamp range of a replay: November 2023.
 REPLAY_FIRST = "20231101000000"
 REPLAY_LAST = "20231130235959"
+# Loads from this stamp on are merged into the bucketed table that the earlier ones fill.
+MERGED_FROM = "20231230000000"
 # Batches before this stamp were written before the mode column existed.
 MODE_ADDED = "20231115000000"
 
@@ -90,6 +93,16 @@ def upsert_by_key_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select(*FACT_COLUMNS, "batch")
 
 
+def bucketed_fact_table_job(spark: SparkSession, root: str, split: str = MERGED_FROM) -> DataFrame:
+    """The fact table in buckets by post id: loads before ``split`` fill it, and the later ones rewrite only their buckets."""
+    path = f"{run_dir(spark, 'bucketed_fact_table')}/table"
+    lines = typed_lines(spark, root)
+    buckets.create_table(spark, path)
+    buckets.merge_batches(lines.filter(F.col("batch") < F.lit(split)), path)
+    buckets.merge_batches(lines.filter(F.col("batch") >= F.lit(split)), path)
+    return buckets.read_table(spark, path).select(*FACT_COLUMNS)
+
+
 def archive_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed lines kept under one partition per batch stamp, read back from the archive."""
     out = run_dir(spark, "archive_batch")
@@ -112,8 +125,10 @@ def write_batch_csv_job(spark: SparkSession, root: str) -> DataFrame:
     return read_batch_csv(spark, f"{out}/batch.csv")
 
 
-def scan_fact_table_job(spark: SparkSession, root: str) -> DataFrame:
-    """The stored fact table, every row and column, as the loader wrote it."""
+def scan_fact_table_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The stored fact table, every row and column: the bucketed one at ``table``, or else the history, loaded first."""
+    if table is not None:
+        return buckets.read_table(use_utc(spark), table).select(*FACT_COLUMNS)
     return load_history_table_job(spark, root)
 
 
