@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import entity_spans, has_latin_letter, parse_created_at, post_id, post_url
+from trackflow.operators.confidence import match_confidence
 from trackflow.operators.enrich import attach_features, cleaned_nowplaying, enrich_from_searches, enrich_posts, feature_dimension
 from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.operators.tables import write_batch_csv
@@ -218,6 +219,12 @@ def match_agreement_with_service_job(spark: SparkSession, root: str) -> DataFram
     )
 
 
+def match_confidence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every matched post with the probability that its track is right, the most doubtful first."""
+    searches = landed.read_search_responses(spark, root)
+    return match_confidence(cleaned_nowplaying(_posts(spark, root)), landed.read_tracks(spark, root), searches)
+
+
 def lookup_each_job(spark: SparkSession, root: str) -> DataFrame:
     """Each NowPlaying post's phrase with the recorded answer to a search for it."""
     posts = cleaned_nowplaying(_posts(spark, root)).select("id", F.col("cleaned").alias("phrase"))
