@@ -186,18 +186,30 @@ def window_places(words: list[str], marks: list[str]) -> list[tuple[str, int, in
 
 
 def windows(words: Column, places: list[tuple[str, int, int]]) -> Column:
-    """The parts of the words where a notice would stand if a marking word is in its place."""
+    """The parts of the words where a notice would stand if a marking word is in its place.
+
+    An SPDX tag that goes on with "or later" names another licence than the tag without it.
+    """
     by_word: dict[str, list[Column]] = {}
     for word, before, length in places:
         by_word.setdefault(word, []).append(F.struct(F.lit(before).alias("before"), F.lit(length).alias("length")))
     marks = F.array(*map(F.lit, by_word))
     spans = F.create_map(*[x for word, own in by_word.items() for x in (F.lit(word), F.array(*own))])
 
+    def part(at: Column, span: Column) -> tuple[Column, Column]:
+        begin = at - span["before"]
+        return F.greatest(begin, F.lit(0)) + 1, span["length"] + F.least(begin, F.lit(0))
+
+    def cut_short(all_words: Column, at: Column, span: Column) -> Column:
+        first, length = part(at, span)
+        tag = F.coalesce(F.get(all_words, first - 1) == "spdx", F.lit(False))
+        return tag & (F.slice(all_words, first + length, 2) == F.array(F.lit("or"), F.lit("later")))
+
     def around(all_words: Column) -> Column:
         numbered = F.transform(all_words, lambda w, i: F.struct(w.alias("word"), i.alias("at")))
         return F.flatten(F.transform(F.filter(numbered, lambda x: F.array_contains(marks, x["word"])), lambda x: F.transform(
-            F.element_at(spans, x["word"]),
-            lambda s: F.slice(all_words, F.greatest(x["at"] - s["before"], F.lit(0)) + 1, s["length"] + F.least(x["at"] - s["before"], F.lit(0))),
+            F.filter(F.element_at(spans, x["word"]), lambda s: ~cut_short(all_words, x["at"], s)),
+            lambda s: F.slice(all_words, *part(x["at"], s)),
         )))
 
     return F.array_distinct(F.flatten(F.transform(F.array(words), around)))
