@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from trackflow.operators.enrich import cleaned_nowplaying
 from trackflow.operators import matching
@@ -114,6 +115,28 @@ def test_rounds_and_crowded_titles_give_same_matches(spark, small, monkeypatch):
     assert sorted(match_tracks(cleaned, tracks).collect()) == plain
 
 
+def test_phrases_too_long_to_carry_give_same_matches(spark, small, monkeypatch):
+    cleaned = cleaned_nowplaying(landed.read_posts(spark, small))
+    tracks = landed.read_tracks(spark, small)
+    plain = sorted(match_tracks(cleaned, tracks).collect())
+    monkeypatch.setattr(matching, "CARRIED_TOKENS", 6)
+    assert sorted(match_tracks(cleaned, tracks).collect()) == plain
+
+
+def test_titles_that_lack_a_word_are_ruled_out_before_pairs_are_shuffled(spark):
+    # Made-up titles that share one word, each with another one that a single phrase holds.
+    words = [f"w{i}" for i in range(200)]
+    tracks = spark.createDataFrame([(w, f"love {w}", 1, []) for w in words], "id_track string, name string, popularity int, artists array<struct<id:string,name:string>>")
+    phrases = spark.createDataFrame([(f"love {w}",) for w in words], "pkey string")
+    every = matching.distinct_phrases(phrases).withColumn("least", F.lit(0.0))
+    titles = matching._titles(matching._catalog(tracks, None))
+    # Anchored on the frequent word, every title meets every phrase.
+    anchors = matching._anchored(titles, spark.createDataFrame([("love", 1), *((w, 200) for w in words)], "token string, n bigint"))
+    salts = matching._Salts(matching._token_counts(every), matching.ROWS_PER_SALT)
+    assert 200 <= matching._possible(every, anchors, salts, ["toks"]).count() < 200 * 200 / 10
+    assert matching._held(every, anchors, salts, 2).count() == 200
+
+
 def test_titles_tried_per_phrase_do_not_follow_the_catalog(spark, data_root):
     tried = []
     for size in ("sf0.01", "sf0.1"):

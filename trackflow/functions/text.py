@@ -13,8 +13,8 @@ from trackflow.schemas import POST_URL_PREFIX
 
 # Any code point of 128 or more; Java regex classes match whole code points.
 NON_ASCII = "[^\\x00-\\x7F]"
-# A maximal run of characters other than ASCII letters and digits.
-SYMBOL_RUN = "[^A-Za-z0-9]+"
+# ASCII characters other than letters and digits.
+SYMBOLS = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
@@ -72,9 +72,14 @@ def ascii_only(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), NON_ASCII, "")
 
 
-def collapse_symbols(col: Column | str) -> Column:
+def spaced(ascii_text: Column) -> Column:
+    """ASCII text with a space for each symbol: several times as fast as a search for symbol runs."""
+    return F.translate(ascii_text, SYMBOLS, " " * len(SYMBOLS))
+
+
+def collapse_symbols(ascii_text: Column) -> Column:
     """Turn each run of non-alphanumerics, underscore included, into one space; no trim."""
-    return F.regexp_replace(_c(col), SYMBOL_RUN, " ")
+    return F.regexp_replace(spaced(ascii_text), "  +", " ")
 
 
 def clean_text(text: Column | str = "text", entities: Column | str = "entities") -> Column:
@@ -87,7 +92,7 @@ def tokens(col: Column | str) -> Column:
 
     Used on both sides of the matcher, so a title and a phrase agree on what a word is.
     """
-    words = F.split(F.lower(ascii_only(col)), SYMBOL_RUN)
+    words = F.split(F.lower(spaced(ascii_only(col))), " ")
     return F.array_sort(F.array_distinct(F.array_remove(words, "")))
 
 

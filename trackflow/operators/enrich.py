@@ -10,7 +10,7 @@ from trackflow.functions.text import parse_created_at, post_url
 from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.schemas import FACT, FEATURE_NAMES
 from trackflow.session import shared_dir
-from trackflow.sources.posts import nowplaying_posts, with_cleaned
+from trackflow.sources.posts import filter_hashtag, one_per_post, with_cleaned
 from trackflow.sources.responses import first_results, read_audio_features
 
 
@@ -38,18 +38,24 @@ def attach_features(matched: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 PHRASE_COLUMNS = ["id", "id_text", "created_at", "author_id", "cleaned"]
+# Enough for matching alone.
+MATCHED_COLUMNS = ["id", "cleaned"]
 
 
-def cleaned_nowplaying(posts: DataFrame, materialize: bool = True) -> DataFrame:
+def cleaned_nowplaying(posts: DataFrame, materialize: bool = True, columns: list[str] = PHRASE_COLUMNS) -> DataFrame:
     """Distinct NowPlaying posts with their search phrase: id, id as landed, creation text,
-    author and phrase.
+    author and phrase, or those of them that ``columns`` names.
+
+    Texts are cleaned before the copies of a post are removed, so that neither texts nor
+    entities are shuffled.
 
     Several consumers read these rows (the matcher twice, the record assembly, daily
     rates), each pruning other columns, so Spark could not share one computation. With
     ``materialize`` the narrow rows are checkpointed once into the shared folder, which also
     cuts the lineage back to the landed pages.
     """
-    cleaned = with_cleaned(nowplaying_posts(posts)).select(*PHRASE_COLUMNS)
+    tagged = with_cleaned(filter_hashtag(posts)).withColumn("id_text", F.col("id"))
+    cleaned = one_per_post(tagged, *columns).select(*columns)
     if not materialize:
         return cleaned
     shared_dir(posts.sparkSession)

@@ -17,8 +17,12 @@ but searched from the top, in a few rounds:
    bounds left, and checks the rest of the title against the phrase. A phrase takes part with
    titles whose bound reaches its best score so far, and leaves once no title left has one.
    Equal bounds count, as popularity decides between equal scores. So the result is exact.
-4. Frequent tokens are salted: the phrase side is spread over several salts and the few
-   anchors on that token are copied to each. Joins carry a 128-bit phrase id, not the text.
+4. A phrase's tokens travel to the anchors with it, and so do bit masks of them, which rule
+   out most titles at little cost. So pairs are judged where they arise, and only the best
+   track of a phrase in each task is shuffled. Very long phrases would be copied too often;
+   their tokens are looked up by a 128-bit phrase id, for the pairs that the masks leave.
+5. Frequent tokens are salted: the phrase side is spread over several salts and the few
+   anchors on that token are copied to each.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ LEAST_SHARE = 1 / 10_000
 TRACKS_IN_PLACE = 64
 # Pairs of a phrase and a title that the first round may try per phrase, and how this grows from round to round.
 FIRST_PAIRS, MORE_PAIRS = 8, 8
+# Phrases of more tokens don't carry them all to the anchors of each.
+CARRIED_TOKENS = 128
 
 PID = ["h1", "h2"]
 
@@ -55,6 +61,16 @@ def distinct_phrases(rows: DataFrame) -> DataFrame:
     return keys.select(*ids, "pkey", F.split("pkey", " ").alias("toks"))
 
 
+def _masks(toks: Column | str) -> list[Column]:
+    """Two 64-bit masks in which each token sets a bit; a set that lacks one of these bits lacks a token."""
+
+    def mask(seed: int) -> Column:
+        bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(t, F.lit(seed)), F.lit(64)).cast("int"))
+        return F.aggregate(toks, F.lit(0).cast("bigint"), lambda m, t: m.bitwiseOR(bit(t)))
+
+    return [mask(1), mask(2)]
+
+
 def _catalog(tracks: DataFrame, weights: DataFrame | None) -> DataFrame:
     """Each track's title tokens, their weight ``base``, and the artist tokens its title lacks: ``extra (token, weight)``."""
     artist_text = F.concat_ws(" ", F.transform(F.coalesce("artists", F.array()), lambda a: a["name"]))
@@ -101,13 +117,15 @@ def _titles(catalog: DataFrame) -> DataFrame:
 
 
 def _anchored(titles: DataFrame, token_counts: DataFrame) -> DataFrame:
-    """Titles with their token that the fewest phrases hold, as ``token`` with that number ``n``.
+    """Titles with their masks and their token that the fewest phrases hold, as ``token`` with that number ``n``.
 
     A title with a token that no phrase holds can't match and is left out.
     """
     held = titles.select("ntoks", F.explode("ntoks").alias("token")).join(token_counts, "token")
     anchors = held.groupBy("ntoks").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("n", "token")).alias("a"))
-    return titles.join(anchors.filter(F.col("held") == F.size("ntoks")), "ntoks").select(titles["*"], "a.token", "a.n")
+    return titles.join(anchors.filter(F.col("held") == F.size("ntoks")), "ntoks").select(
+        titles["*"], F.array(*_masks("ntoks")).alias("needs"), "a.token", "a.n"
+    ).select("*", F.col("needs")[0].alias("needs1"), F.col("needs")[1].alias("needs2")).drop("needs")
 
 
 class _Salts:
@@ -128,22 +146,37 @@ class _Salts:
         return rows.join(self.hot, "token", "left").withColumn("salt", F.explode(every)).drop("salts", "n")
 
 
-def _held(phrases: DataFrame, anchors: DataFrame, salts: _Salts) -> DataFrame:
+def _held(phrases: DataFrame, anchors: DataFrame, salts: _Salts, longest: int) -> DataFrame:
     """Pairs of a phrase and a title that it holds, where the title's bound reaches the phrase's ``least``.
 
     If the phrases have ``near`` tokens, the title must hold exactly one of these in place of
-    a phrase token, and otherwise none.
+    a phrase token, and otherwise none. ``longest`` is the number of tokens of the longest phrase.
     """
-    typo = "near" in phrases.columns
-    asked = salts.phrases(phrases.select(*PID, "least", F.explode(_all_tokens(phrases)).alias("token")))
-    pairs = asked.join(salts.anchors(anchors), ["token", "salt"]).filter(F.col("bound") >= F.col("least")).drop("token", "salt", "least")
-    pairs = pairs.join(phrases.select(*PID, "toks", *["near"] * typo), PID).withColumn("missing", F.array_except("ntoks", "toks"))
-    if not typo:
+    words = ["toks", *["near"] * ("near" in phrases.columns)]
+    size = F.size(_all_tokens(phrases))
+    pairs = _possible(phrases.filter(size <= CARRIED_TOKENS) if longest > CARRIED_TOKENS else phrases, anchors, salts, words)
+    if longest > CARRIED_TOKENS:
+        long = phrases.filter(size > CARRIED_TOKENS)
+        pairs = pairs.unionByName(_possible(long, anchors, salts, []).join(long.select(*PID, *words), PID))
+    pairs = pairs.withColumn("missing", F.array_except("ntoks", "toks"))
+    if "near" not in words:
         return pairs.filter(F.size("missing") == 0)
     one = (F.size("missing") == 1) & F.array_contains("near", F.get("missing", 0))
     return pairs.filter(one).withColumn("base", F.col("base") - 1)
 
 
+def _possible(phrases: DataFrame, anchors: DataFrame, salts: _Salts, carried: list[str]) -> DataFrame:
+    """Pairs of a phrase and a title anchored on one of its tokens that bound and masks don't rule out."""
+    every = _all_tokens(phrases)
+    has1, has2 = _masks(every)
+    asked = phrases.select(*PID, "least", *carried, has1.alias("has1"), has2.alias("has2"), F.explode(every).alias("token"))
+    held = [F.col(f"needs{i}").bitwiseAND(F.bitwise_not(f"has{i}")) == 0 for i in (1, 2)]
+    pairs = salts.phrases(asked).join(salts.anchors(anchors), ["token", "salt"])
+    return pairs.filter((F.col("bound") >= F.col("least")) & held[0] & held[1]).drop(
+        "token", "salt", "least", "has1", "has2", "needs1", "needs2"
+    )
+
+
 def _all_tokens(phrases: DataFrame) -> Column:
     return F.concat("toks", "near") if "near" in phrases.columns else F.col("toks")
 
@@ -181,6 +214,11 @@ def match_phrases(phrases: DataFrame, tracks: DataFrame, weights: DataFrame | No
     return best_tracks(distinct_phrases(phrases).checkpoint(), tracks, weights, rows_per_salt)
 
 
+def _extent(phrases: DataFrame) -> tuple[int, int]:
+    """The number of phrases and the tokens of the longest one."""
+    return tuple(phrases.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size(_all_tokens(phrases))), F.lit(0))).first())
+
+
 def _token_counts(phrases: DataFrame) -> DataFrame:
     return phrases.select(F.explode(_all_tokens(phrases)).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
@@ -195,18 +233,22 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
     catalog = _catalog(tracks, weights)
     anchors = _anchored(_titles(catalog), token_counts).checkpoint()
     salts = _Salts(token_counts, rows_per_salt)
-    any_crowded = bool(anchors.filter("crowded").head(1))
+    crowded = anchors.filter("crowded").select("ntoks")
+    any_crowded = bool(crowded.head(1))
+    if any_crowded:
+        credited = catalog.join(crowded, "ntoks", "left_semi").select("ntoks", *_place(F.col("popularity"), F.col("id_track")), F.inline("extra")).checkpoint()
     none = F.lit(None).cast("struct<neg_score:double,neg_pop:int,id_track:string>")
     asked = [*PID, "toks", *["near"] * ("near" in every.columns)]
     left = every.select(*asked, none.alias("best"), F.lit(0).cast("bigint").alias("tried"))
     done = []
-    rounds = list(_rounds(anchors, every.count()))
+    number, longest = _extent(every)
+    rounds = list(_rounds(anchors, number))
     for i, (low, high) in enumerate(rounds):
         mine = anchors.filter(F.floor("bound").between(low, high))
-        pairs = _held(left.withColumn("least", F.coalesce(-F.col("best.neg_score"), F.lit(0.0))), mine, salts)
+        pairs = _held(left.withColumn("least", F.coalesce(-F.col("best.neg_score"), F.lit(0.0))), mine, salts, longest)
         found = pairs.select(*PID, _best_track(F.col("tracks"), F.col("base"), F.col("toks")).alias("found"), F.lit(1).alias("one"))
         if any_crowded:
-            found = found.unionByName(_by_artist(pairs.filter("crowded"), catalog))
+            found = found.unionByName(_by_artist(pairs.filter("crowded"), credited))
         found = found.groupBy(*PID).agg(F.min("found").alias("found"), F.sum("one").alias("more"))
         left = left.join(found, PID, "left").select(
             *asked,
@@ -225,11 +267,13 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
     )
 
 
-def _by_artist(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Scores of a crowded title's tracks that share an artist word with the phrase."""
-    words = catalog.select("ntoks", *_place(F.col("popularity"), F.col("id_track")), F.inline("extra"))
-    asked = pairs.select(*PID, "ntoks", "base", F.explode("toks").alias("token"))
-    per_track = asked.join(words, ["ntoks", "token"]).groupBy(*PID, "ntoks", "base", "neg_pop", "id_track").agg(F.sum("weight").alias("more"))
+def _by_artist(pairs: DataFrame, credited: DataFrame) -> DataFrame:
+    """Scores of a crowded title's tracks that share an artist word with the phrase.
+
+    ``credited`` has a row for each track of such titles and artist word that its title lacks.
+    """
+    asked = pairs.select(*PID, "ntoks", "base", F.explode(F.array_except("toks", "ntoks")).alias("token"))
+    per_track = asked.join(credited, ["ntoks", "token"]).groupBy(*PID, "ntoks", "base", "neg_pop", "id_track").agg(F.sum("weight").alias("more"))
     found = F.struct((-(F.col("base") + F.col("more"))).alias("neg_score"), "neg_pop", "id_track")
     return per_track.select(*PID, found.alias("found"), F.lit(0).alias("one"))
 
@@ -240,7 +284,8 @@ def match_keyed(rows: DataFrame, id_col: str, text_col: str, tracks: DataFrame,
     Returns ``id_col, id_track, score``. The join back to the rows is on the phrase key;
     a phrase shared by a large share of rows is split by adaptive skew handling.
     """
-    keyed = rows.select(id_col, phrase_key(text_col).alias("pkey")).filter(F.col("pkey") != "")
+    # A text without a letter or digit has no key. A filter on the key itself would compute it twice.
+    keyed = rows.filter(F.col(text_col).rlike("[A-Za-z0-9]")).select(id_col, phrase_key(text_col).alias("pkey"))
     best = match_phrases(keyed, tracks, weights, **salting)
     return keyed.join(best, "pkey").select(id_col, "id_track", "score")
 
@@ -262,7 +307,7 @@ def candidate_counts(phrases: DataFrame, tracks: DataFrame, rows_per_salt: int =
     every = distinct_phrases(phrases).checkpoint()
     token_counts = _token_counts(every)
     titles = _catalog(tracks, None).groupBy("ntoks").agg(F.count(F.lit(1)).alias("tracks"), F.lit(0.0).alias("bound"))
-    pairs = _held(every.withColumn("least", F.lit(0.0)), _anchored(titles, token_counts), _Salts(token_counts, rows_per_salt))
+    pairs = _held(every.withColumn("least", F.lit(0.0)), _anchored(titles, token_counts), _Salts(token_counts, rows_per_salt), _extent(every)[1])
     per_phrase = pairs.groupBy(*PID).agg(F.count(F.lit(1)).alias("candidate_titles"), F.sum("tracks").alias("candidate_tracks"))
     return every.join(per_phrase, PID, "left").select(
         "pkey",

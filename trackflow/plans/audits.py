@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.operators import analytics, sketches
-from trackflow.operators.enrich import cleaned_nowplaying, feature_dimension
+from trackflow.operators.enrich import MATCHED_COLUMNS, PHRASE_COLUMNS, cleaned_nowplaying, feature_dimension
 from trackflow.operators.graph import artist_components
 from trackflow.operators.listening import listening_sessions, weekly_song_chart
 from trackflow.operators.matching import candidate_counts, match_tracks, phrase_key
@@ -25,9 +25,9 @@ from trackflow.sources.posts import nowplaying_posts
 from trackflow.sources.responses import search_items
 
 
-def _matched(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _matched(spark: SparkSession, root: str, columns: list[str] = PHRASE_COLUMNS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Distinct NowPlaying posts with their phrase, the catalog, and the matches."""
-    posts = cleaned_nowplaying(landed.read_posts(use_utc(spark), root))
+    posts = cleaned_nowplaying(landed.read_posts(use_utc(spark), root), columns=columns)
     tracks = landed.read_tracks(spark, root)
     return posts, tracks, match_tracks(posts, tracks)
 
@@ -77,13 +77,13 @@ def listening_sessions_job(spark: SparkSession, root: str, pause_minutes: int =
 
 def top_artists_by_mentions_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The artists named on the most matched posts."""
-    _, tracks, matched = _matched(spark, root)
+    _, tracks, matched = _matched(spark, root, MATCHED_COLUMNS)
     return analytics.top_artists_by_mentions(matched, tracks, n)
 
 
 def approx_top_tracks_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Most mentioned tracks from a one-pass frequent-items sketch."""
-    _, _, matched = _matched(spark, root)
+    _, _, matched = _matched(spark, root, MATCHED_COLUMNS)
     return sketches.approx_top_items(matched, "id_track", k).withColumnRenamed("est", "est_posts")
 
 
@@ -95,7 +95,7 @@ def approx_distinct_posters_daily_job(spark: SparkSession, root: str) -> DataFra
 
 def missing_feature_tracks_job(spark: SparkSession, root: str) -> DataFrame:
     """Matched tracks lacking features, to request again."""
-    _, _, matched = _matched(spark, root)
+    _, _, matched = _matched(spark, root, MATCHED_COLUMNS)
     features = landed.read_feature_responses(spark, root)
     return analytics.missing_feature_tracks(matched, feature_dimension(features), features)
 
@@ -109,20 +109,20 @@ def fetch_status_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_rerank_match_job(spark: SparkSession, root: str) -> DataFrame:
     """Best track per NowPlaying post with candidates re-ranked by TF-IDF weights."""
-    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root))
+    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root), columns=MATCHED_COLUMNS)
     return tfidf_match(cleaned, landed.read_tracks(spark, root))
 
 
 def remove_stop_words_job(spark: SparkSession, root: str) -> DataFrame:
     """NowPlaying phrases with English stop words removed, ready for matching."""
-    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root))
+    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root), columns=MATCHED_COLUMNS)
     return remove_stop_words(cleaned.select("id", "cleaned"), "cleaned")
 
 
 def phrase_candidate_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct NowPlaying phrase: words, posts sharing it, and qualifying catalog titles
     and tracks. Long phrases that qualify many titles are what makes matching expensive."""
-    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root))
+    cleaned = cleaned_nowplaying(landed.read_posts(use_utc(spark), root), columns=MATCHED_COLUMNS)
     keyed = cleaned.select(phrase_key("cleaned").alias("pkey")).filter(F.col("pkey") != "")
     posts = keyed.groupBy("pkey").agg(F.count(F.lit(1)).alias("posts"))
     counts = candidate_counts(keyed, landed.read_tracks(spark, root))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import entity_spans, has_latin_letter, parse_created_at, post_id, post_url
 from trackflow.operators.confidence import match_confidence
-from trackflow.operators.enrich import attach_features, cleaned_nowplaying, enrich_from_searches, enrich_posts, feature_dimension
+from trackflow.operators.enrich import MATCHED_COLUMNS, attach_features, cleaned_nowplaying, enrich_from_searches, enrich_posts, feature_dimension
 from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.operators.tables import write_batch_csv
 from trackflow.schemas import FACT_COLUMNS, FEATURE_NAMES
@@ -105,7 +105,7 @@ def dedup_posts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_non_latin_posts_job(spark: SparkSession, root: str) -> DataFrame:
     """NowPlaying posts whose phrase keeps at least one Latin letter, ready for matching."""
-    cleaned = cleaned_nowplaying(_posts(spark, root))
+    cleaned = cleaned_nowplaying(_posts(spark, root), columns=MATCHED_COLUMNS)
     return cleaned.filter(has_latin_letter("cleaned")).select("id", "cleaned")
 
 
@@ -114,7 +114,7 @@ def drop_non_latin_posts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def match_tracks_job(spark: SparkSession, root: str) -> DataFrame:
     """Best catalog track per NowPlaying post, by shared words."""
-    cleaned = cleaned_nowplaying(_posts(spark, root))
+    cleaned = cleaned_nowplaying(_posts(spark, root), columns=MATCHED_COLUMNS)
     return match_tracks(cleaned, landed.read_tracks(spark, root))
 
 
@@ -129,7 +129,7 @@ def build_feature_dimension_job(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Matched posts left-joined to the feature dimension."""
-    cleaned = cleaned_nowplaying(_posts(spark, root))
+    cleaned = cleaned_nowplaying(_posts(spark, root), columns=MATCHED_COLUMNS)
     matched = match_tracks(cleaned, landed.read_tracks(spark, root))
     dim = feature_dimension(landed.read_feature_responses(spark, root))
     return attach_features(matched.select("id_tweet", "id_track"), dim).select(
@@ -222,12 +222,12 @@ def match_agreement_with_service_job(spark: SparkSession, root: str) -> DataFram
 def match_confidence_job(spark: SparkSession, root: str) -> DataFrame:
     """Every matched post with the probability that its track is right, the most doubtful first."""
     searches = landed.read_search_responses(spark, root)
-    return match_confidence(cleaned_nowplaying(_posts(spark, root)), landed.read_tracks(spark, root), searches)
+    return match_confidence(cleaned_nowplaying(_posts(spark, root), columns=MATCHED_COLUMNS), landed.read_tracks(spark, root), searches)
 
 
 def lookup_each_job(spark: SparkSession, root: str) -> DataFrame:
     """Each NowPlaying post's phrase with the recorded answer to a search for it."""
-    posts = cleaned_nowplaying(_posts(spark, root)).select("id", F.col("cleaned").alias("phrase"))
+    posts = cleaned_nowplaying(_posts(spark, root), columns=MATCHED_COLUMNS).select("id", F.col("cleaned").alias("phrase"))
     return recorded_each(posts, "phrase", landed.read_search_responses(spark, root)).select("id", "phrase", "status", "body")
 
 
@@ -250,7 +250,7 @@ def enrich_from_recorded_searches_job(spark: SparkSession, root: str) -> DataFra
 def track_id_batches_job(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
     """Distinct matched track ids as comma-joined request lists of at most ``size``."""
     shared_dir(spark)
-    matched = match_tracks(cleaned_nowplaying(_posts(spark, root)), landed.read_tracks(spark, root))
+    matched = match_tracks(cleaned_nowplaying(_posts(spark, root), columns=MATCHED_COLUMNS), landed.read_tracks(spark, root))
     return id_batches(matched.select("id_track"), size)
 
 
