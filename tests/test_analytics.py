@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from trackflow.operators import analytics, sketches
+from trackflow.operators import analytics, graph, sketches
 from trackflow.operators.enrich import cleaned_nowplaying
 from trackflow.operators.graph import artist_components
 from trackflow.operators.matching import match_tracks
@@ -126,3 +126,16 @@ def test_top_accounts_and_hashtags(spark, small):
     assert abs(top[0].share - ranked[0][1] / sum(counts.values())) < 1e-12
     tags = {r.tag: r.posts for r in analytics.hashtag_counts(posts).collect()}
     assert "nowplaying" not in tags and all(t == t.lower() for t in tags)
+
+
+def test_components_of_a_chain_and_of_stars(spark, monkeypatch):
+    rounds, large_star = [], graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda edges: rounds.append(1) or large_star(edges))
+    nodes = spark.range(0, 40).withColumnRenamed("id", "node")
+    stars = [(1, 5), (6, 1), (9, 1), (20, 21), (21, 20), (30, 30), (None, 3)]
+    got = graph.connected_components(nodes, spark.createDataFrame(stars, "u long, v long"))
+    assert {r.node: r.component for r in got.collect()} == {n: {5: 1, 6: 1, 9: 1, 21: 20}.get(n, n) for n in range(40)}
+    assert not rounds  # stars around their smallest node are finished
+    chain = spark.createDataFrame([(i + 1, i) for i in range(10, 30)], "u long, v long")
+    got = graph.connected_components(nodes, chain)
+    assert {r.node: r.component for r in got.collect()} == {n: 10 if 10 <= n <= 30 else n for n in range(40)}

@@ -232,7 +232,7 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     reps = spark.read.parquet(path)
     shared = reps.select("key", F.explode("parts").alias("part"))
     hubs = shared.groupBy("part").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub != last")
-    edges = shared.join(hubs, "part").filter("key != hub").select(F.col("key").alias("u"), F.col("hub").alias("v")).distinct()
+    edges = shared.join(hubs, "part").filter("key != hub").select(F.col("key").alias("u"), F.col("hub").alias("v")).distinct().checkpoint()
     clusters = connected_components(edges.select(F.explode(F.array("u", "v")).alias("node")), edges)
     members = reps.select("key", "n", "shingles").join(clusters.withColumnRenamed("node", "key"), "key")
     slices = members.groupBy("component").agg(F.ceil(F.sum("n") / SLICE_SHINGLES).cast("int").alias("slices"))
@@ -257,32 +257,37 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def connect(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Linked pairs that connect all sets that links connect; with ``side``, only pairs across sides."""
+    """Linked pairs that connect all sets that links connect; with ``side``, only pairs across its two sides."""
     order = sorted(range(len(sets)), key=lambda i: (0 if side is None else side[i], sets[i][0]))
     sizes = np.array([len(sets[i]) for i in order])
     tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1].astype(np.int32)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    groups = []
-    for g in range(0, len(order), GROUP_SETS):
-        h = min(g + GROUP_SETS, len(order))
-        own = tokens[starts[g] : starts[h]]
-        groups.append((g, h, own, np.unique(own), starts[g:h] - starts[g]))
+    n_groups = -(-len(order) // GROUP_SETS)
+    # The matrix by token: token t is in the groups holders[holds[t] : holds[t + 1]].
+    cells = np.unique(tokens.astype(np.int64) * n_groups + np.repeat(np.arange(len(order)) // GROUP_SETS, sizes))
+    holders = (cells % n_groups).astype(np.int32)
+    holds = np.concatenate([[0], np.cumsum(np.bincount(cells // n_groups))])
+    # Of two sides, each set of the first one is compared with those of the second.
+    split = 0 if side is None else int((side == side.min()).sum())
     label = np.arange(len(order))
-    asked = np.zeros(tokens.max() + 1, np.int32)
+    asked = np.zeros(len(holds), bool)
     pairs = []
-    for q in range(len(order)):
+    for q in range(split or len(order)):
         mine = tokens[starts[q] : starts[q + 1]]
-        asked[mine] = 1
-        for g, h, own, union, begin in groups[q // GROUP_SETS :]:
-            if (label[g:h] == label[q]).all() or 100 * asked[union].sum() < percent * sizes[q]:
+        counts = holds[mine + 1] - holds[mine]
+        ends = np.cumsum(counts)
+        overlap = np.bincount(holders[np.repeat(holds[mine + 1] - ends, counts) + np.arange(ends[-1])], minlength=n_groups)
+        first = max(q + 1, split)
+        open_ = np.flatnonzero(100 * overlap[first // GROUP_SETS :] >= percent * sizes[q]) + first // GROUP_SETS
+        asked[mine] = True
+        for group in open_.tolist():
+            g, h = max(first, group * GROUP_SETS), min((group + 1) * GROUP_SETS, len(order))
+            if (label[g:h] == label[q]).all():
                 continue
-            both = np.add.reduceat(asked[own], begin)
-            linked = 100 * both >= percent * (sizes[q] + sizes[g:h] - both)
-            if side is not None:
-                linked &= side[order[q]] != side[np.array(order[g:h])]
-            for k in np.flatnonzero(linked) + g:
+            both = np.add.reduceat(asked[tokens[starts[g] : starts[h]]], starts[g:h] - starts[g], dtype=np.int64)
+            for k in np.flatnonzero(100 * both >= percent * (sizes[q] + sizes[g:h] - both)) + g:
                 if label[k] != label[q]:
                     label[label == label[k]] = label[q]
                     pairs.append((order[q], order[k]))
-        asked[mine] = 0
+        asked[mine] = False
     return pairs

@@ -94,13 +94,14 @@ def train(column: pa.Array, labels: pa.Array, epochs: int = 12, seed: int = 7) -
     penalty grows with that. On factors it sets in step by step, as pairs must be found first.
     """
     y = labels.to_numpy(zero_copy_only=False).astype(np.float32)
-    parts = [(at, *_terms(column.slice(at, to - at))) for at, to in chunks(column)]
-    texts = np.concatenate([t + at for at, t, _ in parts] or [np.zeros(0, int)])
-    buckets = np.concatenate([b for _, _, b in parts] or [np.zeros(0, np.uint64)])
-    used, terms = np.unique(buckets, return_inverse=True)
-    keep = np.bincount(terms, minlength=len(used)) >= LEAST_TEXTS
-    inside = keep[terms]
-    texts, terms = texts[inside], (np.cumsum(keep) - 1)[terms[inside]].astype(np.int32)
+    parts = []
+    for at, to in chunks(column):
+        t, b = _terms(column.slice(at, to - at))
+        parts.append(((t + at).astype(np.int32), b.astype(np.int32)))
+    texts, buckets = (np.concatenate([p[i] for p in parts] or [np.zeros(0, np.int32)]) for i in (0, 1))
+    keep = np.bincount(buckets, minlength=1 << BUCKET_BITS) >= LEAST_TEXTS
+    inside = keep[buckets]
+    texts, terms = texts[inside], (np.cumsum(keep, dtype=np.int32) - 1)[buckets[inside]]
     n, k = len(y), int(keep.sum())
     rng = np.random.default_rng(seed)
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
@@ -138,7 +139,7 @@ def train(column: pa.Array, labels: pa.Array, epochs: int = 12, seed: int = 7) -
             v = v - step * bend
             less = step.mean(1) * FACTOR_PENALTY * min(1, 2 * epoch / epochs) * penalty[touched]
             factors[touched] = v * np.maximum(0, 1 - less / np.maximum(np.sqrt((v**2).sum(1)), 1e-9))[:, None]
-    return Machine(float(bias), used[keep], weights, factors)
+    return Machine(float(bias), np.flatnonzero(keep).astype(np.uint64), weights, factors)
 
 
 def toxicity(text: Column, model: Machine) -> Column:

@@ -4,7 +4,8 @@ There, edges come from credits: each artist of a track is linked to the track's
 id, a star per track, so a track with many artists never emits all pairs. Components are
 found by alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014), which converge in O(log^2 n) rounds. Each
-round is two joins and a group-by; the edge set is checkpointed to cut lineage.
+round is two joins with a group-by each; edges are kept with their smaller node first and
+checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -20,25 +21,26 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).filter("u != v").distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("mv", "u").alias("m"))
-    out = d.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _undirected(out)
+    ends = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+    smallest = ends.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(smallest, "u").select(F.least("m", "u").alias("u"), "v")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    d = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    linked = d.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return _undirected(linked.unionByName(own))
+    """Link v and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("v").agg(F.min("u").alias("m"))
+    # The edge to the smallest neighbour stays and links v itself.
+    other = F.when(F.col("u") == F.col("m"), F.col("v")).otherwise(F.col("u"))
+    return edges.join(smallest, "v").select(F.col("m").alias("u"), other.alias("v")).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the smaller end of all its edges or the larger end of a single one."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(0).alias("larger")), F.struct(F.col("v").alias("node"), F.lit(1).alias("larger")))))
+    per_node = ends.groupBy("node").agg(F.sum("larger").alias("larger"), F.min("larger").alias("least"))
+    return not per_node.filter("larger > 1 or larger = 1 and least = 0").head(1)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -49,22 +51,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     current = _undirected(edges).checkpoint(eager=True)
-    while True:
-        star = _large_star(current).checkpoint(eager=True)
-        nxt = _small_star(star).checkpoint(eager=True)
-        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + current.join(
-            nxt, ["u", "v"], "left_anti"
-        ).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    # After convergence every component is a star around its smallest node.
-    labels = current.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
-        current.select(F.col("u").alias("node"), F.col("u").alias("component"))
-    ).groupBy("node").agg(F.min("component").alias("component"))
-    return nodes.select("node").distinct().join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
-    )
+    # In the end every component is a star around its smallest node.
+    while not _all_stars(current):
+        current = _small_star(_large_star(current).checkpoint(eager=True)).checkpoint(eager=True)
+    return nodes.select("node").distinct().join(
+        current.select(F.col("v").alias("node"), F.col("u").alias("component")), "node", "left"
+    ).select("node", F.coalesce("component", "node").alias("component"))
 
 
 def artist_components(tracks: DataFrame) -> DataFrame:
