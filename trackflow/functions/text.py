@@ -93,7 +93,7 @@ def tokens(col: Column | str) -> Column:
     Used on both sides of the matcher, so a title and a phrase agree on what a word is.
     """
     words = F.split(F.lower(spaced(ascii_only(col))), " ")
-    return F.array_sort(F.array_distinct(F.array_remove(words, "")))
+    return F.sort_array(F.array_distinct(F.array_remove(words, "")))
 
 
 def post_url(id_text: Column | str = "id") -> Column:

@@ -9,7 +9,7 @@ from trackflow.functions.artists import pack_artist_ids, pack_artist_names
 from trackflow.functions.text import parse_created_at, post_url
 from trackflow.operators.matching import match_keyed, match_tracks
 from trackflow.schemas import FACT, FEATURE_NAMES
-from trackflow.session import shared_dir
+from trackflow.session import stored
 from trackflow.sources.posts import filter_hashtag, one_per_post, with_cleaned
 from trackflow.sources.responses import first_results, read_audio_features
 
@@ -56,10 +56,7 @@ def cleaned_nowplaying(posts: DataFrame, materialize: bool = True, columns: list
     """
     tagged = with_cleaned(filter_hashtag(posts)).withColumn("id_text", F.col("id"))
     cleaned = one_per_post(tagged, *columns).select(*columns)
-    if not materialize:
-        return cleaned
-    shared_dir(posts.sparkSession)
-    return cleaned.checkpoint(eager=True)
+    return stored(cleaned) if materialize else cleaned
 
 
 def _packed(tracks: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.text import tokens
-from trackflow.session import shared_dir
+from trackflow.session import stored
 
 # A token is hot when more than this many distinct phrases hold it.
 ROWS_PER_SALT = 200_000
@@ -169,12 +169,14 @@ def _possible(phrases: DataFrame, anchors: DataFrame, salts: _Salts, carried: li
     """Pairs of a phrase and a title anchored on one of its tokens that bound and masks don't rule out."""
     every = _all_tokens(phrases)
     has1, has2 = _masks(every)
-    asked = phrases.select(*PID, "least", *carried, has1.alias("has1"), has2.alias("has2"), F.explode(every).alias("token"))
+    # As one text, tokens take a third of the room that they take as an array.
+    texts = [F.array_join(c, " ").alias(c) for c in carried]
+    asked = phrases.select(*PID, "least", *texts, has1.alias("has1"), has2.alias("has2"), F.explode(every).alias("token"))
     held = [F.col(f"needs{i}").bitwiseAND(F.bitwise_not(f"has{i}")) == 0 for i in (1, 2)]
     pairs = salts.phrases(asked).join(salts.anchors(anchors), ["token", "salt"])
     return pairs.filter((F.col("bound") >= F.col("least")) & held[0] & held[1]).drop(
         "token", "salt", "least", "has1", "has2", "needs1", "needs2"
-    )
+    ).withColumns({c: F.split(c, " ") for c in carried})
 
 
 def _all_tokens(phrases: DataFrame) -> Column:
@@ -210,8 +212,7 @@ def match_phrases(phrases: DataFrame, tracks: DataFrame, weights: DataFrame | No
     from it weigh 0, and none is negative. Returns ``pkey, id_track, score`` and ``tried``,
     the number of titles whose tracks were scored for the phrase.
     """
-    shared_dir(phrases.sparkSession)
-    return best_tracks(distinct_phrases(phrases).checkpoint(), tracks, weights, rows_per_salt)
+    return best_tracks(stored(distinct_phrases(phrases)), tracks, weights, rows_per_salt)
 
 
 def _extent(phrases: DataFrame) -> tuple[int, int]:
@@ -220,7 +221,7 @@ def _extent(phrases: DataFrame) -> tuple[int, int]:
 
 
 def _token_counts(phrases: DataFrame) -> DataFrame:
-    return phrases.select(F.explode(_all_tokens(phrases)).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    return stored(phrases.select(F.explode(_all_tokens(phrases)).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")))
 
 
 def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -231,12 +232,13 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
     """
     token_counts = _token_counts(every)
     catalog = _catalog(tracks, weights)
-    anchors = _anchored(_titles(catalog), token_counts).checkpoint()
+    anchors = stored(_anchored(_titles(catalog), token_counts))
     salts = _Salts(token_counts, rows_per_salt)
     crowded = anchors.filter("crowded").select("ntoks")
     any_crowded = bool(crowded.head(1))
     if any_crowded:
-        credited = catalog.join(crowded, "ntoks", "left_semi").select("ntoks", *_place(F.col("popularity"), F.col("id_track")), F.inline("extra")).checkpoint()
+        tracks_of = catalog.join(crowded, "ntoks", "left_semi")
+        credited = stored(tracks_of.select("ntoks", *_place(F.col("popularity"), F.col("id_track")), F.inline("extra")))
     none = F.lit(None).cast("struct<neg_score:double,neg_pop:int,id_track:string>")
     asked = [*PID, "toks", *["near"] * ("near" in every.columns)]
     left = every.select(*asked, none.alias("best"), F.lit(0).cast("bigint").alias("tried"))
@@ -250,11 +252,11 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
         if any_crowded:
             found = found.unionByName(_by_artist(pairs.filter("crowded"), credited))
         found = found.groupBy(*PID).agg(F.min("found").alias("found"), F.sum("one").alias("more"))
-        left = left.join(found, PID, "left").select(
+        left = stored(left.join(found, PID, "left").select(
             *asked,
             F.least("best", "found").alias("best"),
             (F.col("tried") + F.coalesce("more", F.lit(0))).alias("tried"),
-        ).checkpoint()
+        ))
         if i < len(rounds) - 1:
             # A later title's bound lies below the next range's upper end plus 1.
             open_ = F.col("best").isNull() | (-F.col("best.neg_score") < rounds[i + 1][1] + 1)
@@ -303,8 +305,7 @@ def candidate_counts(phrases: DataFrame, tracks: DataFrame, rows_per_salt: int =
 
     This lists every candidate, which grows with phrases times titles; the matcher doesn't.
     """
-    shared_dir(phrases.sparkSession)
-    every = distinct_phrases(phrases).checkpoint()
+    every = stored(distinct_phrases(phrases))
     token_counts = _token_counts(every)
     titles = _catalog(tracks, None).groupBy("ntoks").agg(F.count(F.lit(1)).alias("tracks"), F.lit(0.0).alias("bound"))
     pairs = _held(every.withColumn("least", F.lit(0.0)), _anchored(titles, token_counts), _Salts(token_counts, rows_per_salt), _extent(every)[1])

@@ -11,9 +11,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, checkpoint_dir: str | None = None,
@@ -61,6 +62,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder; they no longer depend on what they came from.
+
+    The shuffle files behind them are deleted at once. Spark would keep these until the driver
+    happens to collect its garbage, so a job of many steps would hold those of all steps on disk.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 #: The folders that run_dir() gave out in this process.
 _run_dirs: set[str] = set()
 
