@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trackflow.functions.text import tokens
 from trackflow.operators.matching import match_phrases, phrase_key
 from trackflow.schemas import SEARCH_BODY
+from trackflow.session import stored
 from trackflow.sources.responses import first_results, with_parsed
 
 FACTS = ["words", "title_words", "title_share", "artist_share", "unexplained", "popularity"]
@@ -80,7 +81,7 @@ def match_confidence(cleaned_posts: DataFrame, tracks: DataFrame, searches: Data
     """Every matched post with its track, score and confidence, the most doubtful first."""
     keyed = cleaned_posts.select(F.col("id").alias("id_tweet"), phrase_key("cleaned").alias("pkey"))
     phrases = keyed.select("pkey").unionByName(searches.select(phrase_key("q").alias("pkey")))
-    facts = match_facts(match_phrases(phrases, tracks), tracks).checkpoint()
+    facts = stored(match_facts(match_phrases(phrases, tracks), tracks))
     scored = with_confidence(facts, fit(judged_phrases(facts, searches)))
     rows = keyed.join(scored.select("pkey", "id_track", F.col("score").cast("int").alias("score"), "confidence"), "pkey")
     return rows.drop("pkey").orderBy("confidence", "id_tweet")
