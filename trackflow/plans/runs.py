@@ -26,7 +26,7 @@ from trackflow.operators.tables import (
 )
 from trackflow.plans.history import history_lines
 from trackflow.schemas import FACT, FACT_COLUMNS, TYPED_LINE
-from trackflow.session import run_dir, shared_dir, use_utc
+from trackflow.session import run_dir, shared_dir, stored, use_utc
 from trackflow.sources import landed
 from trackflow.sources.history import quarantine_lines, read_batch_lines
 from trackflow.sources.posts import filter_since
@@ -115,7 +115,7 @@ def catch_up(spark: SparkSession, root: str, folder: str) -> DataFrame:
     stamp = stamp_of(F.window("fetched_at", "30 minutes")["start"])
     pages = landed.read_post_pages(spark, root).filter("status = 200").select("page_id", stamp.alias("batch"))
     posts = landed.read_posts(spark, root).join(pages, "page_id")
-    rows = enrich_posts(posts, landed.read_tracks(spark, root), landed.read_feature_responses(spark, root)).checkpoint()
+    rows = stored(enrich_posts(posts, landed.read_tracks(spark, root), landed.read_feature_responses(spark, root)))
     delivered = posts.select(post_id("id").alias("id_tweet"), "batch").distinct().join(rows.select("id_tweet"), "id_tweet")
 
     start = high_water_mark(_loaded(spark, folder)).first()["since_id"]
