@@ -115,6 +115,31 @@ def test_rounds_and_crowded_titles_give_same_matches(spark, small, monkeypatch):
     assert sorted(match_tracks(cleaned, tracks).collect()) == plain
 
 
+def test_phrases_meet_few_of_a_crowded_titles_tracks(spark):
+    # Made-up catalog: 300 tracks of one title, whose artists share one word and each have one of their own.
+    rows = [(f"t{i:03}", "Love", i % 7, [(f"a{i}", f"The W{i}")]) for i in range(300)]
+    tracks = spark.createDataFrame(rows, "id_track string, name string, popularity int, artists array<struct<id:string,name:string>>")
+    phrases = spark.createDataFrame([("love",), ("love the",), ("love the w5",), ("love w8",)], "pkey string")
+    every = matching.distinct_phrases(phrases).withColumn("least", F.lit(0.0))
+    counts = matching._token_counts(every)
+    anchors = matching._all_anchored(matching._catalog(tracks, None), counts)
+    pairs = matching._held(every, anchors, matching._Salts(counts, matching.ROWS_PER_SALT), 3)
+    # One row for the title and one for each artist word in the phrase, with a single track each.
+    assert pairs.agg(F.count("*"), F.sum(F.size("tracks"))).first() == (8, 8)
+    got = {r.pkey: (r.id_track, r.score) for r in matching.match_phrases(phrases, tracks).collect()}
+    assert got == {"love": ("t006", 1), "love the": ("t006", 2), "love the w5": ("t005", 3), "love w8": ("t008", 2)}
+
+
+def test_crowded_titles_give_same_misspelt_matches(spark, small, monkeypatch):
+    # Typing errors made up for the test, as below.
+    cleaned = cleaned_nowplaying(landed.read_posts(spark, small)).selectExpr("id", "regexp_replace(cleaned, '([A-Za-z]{5,})[A-Za-z]([A-Za-z])\\\\b', '$1$2') AS cleaned")
+    tracks = landed.read_tracks(spark, small)
+    plain = sorted(match_misspelt(cleaned, tracks).collect())
+    assert any(r.misspelt for r in plain)
+    monkeypatch.setattr(matching, "TRACKS_IN_PLACE", 1)
+    assert sorted(match_misspelt(cleaned, tracks).collect()) == plain
+
+
 def test_phrases_too_long_to_carry_give_same_matches(spark, small, monkeypatch):
     cleaned = cleaned_nowplaying(landed.read_posts(spark, small))
     tracks = landed.read_tracks(spark, small)

@@ -12,7 +12,8 @@ but searched from the top, in a few rounds:
 
 1. Phrases are reduced to distinct token sets (``pkey``): re-posted phrases are matched once.
 2. Tracks of one title are a single row, anchored on the title's token that is rarest among
-   the phrases. Its bound is the highest score that one of its tracks can have.
+   the phrases. Its bound is the highest score that one of its tracks can have. A title with very
+   many tracks has further rows, which also ask for artist words (see :func:`_split`).
 3. Each round joins the phrases' tokens with the anchors of the titles with the highest
    bounds left, and checks the rest of the title against the phrase. A phrase takes part with
    titles whose bound reaches its best score so far, and leaves once no title left has one.
@@ -39,7 +40,7 @@ from trackflow.session import stored
 ROWS_PER_SALT = 200_000
 # A token that holds less than this share of all rows is never hot, which bounds the list of hot ones.
 LEAST_SHARE = 1 / 10_000
-# Tracks of one title that are scored in place; those of a title with more are looked up by artist word.
+# Tracks of one title that are scored in place; a title with more is split by artist words.
 TRACKS_IN_PLACE = 64
 # Pairs of a phrase and a title that the first round may try per phrase, and how this grows from round to round.
 FIRST_PAIRS, MORE_PAIRS = 8, 8
@@ -47,6 +48,8 @@ FIRST_PAIRS, MORE_PAIRS = 8, 8
 CARRIED_TOKENS = 128
 
 PID = ["h1", "h2"]
+# The title words and the artist words that a phrase must hold for some tracks to count.
+NEEDED = ["ntoks", "credits"]
 
 
 def phrase_key(text: Column | str) -> Column:
@@ -72,62 +75,103 @@ def _masks(toks: Column | str) -> list[Column]:
 
 
 def _catalog(tracks: DataFrame, weights: DataFrame | None) -> DataFrame:
-    """Each track's title tokens, their weight ``base``, and the artist tokens its title lacks: ``extra (token, weight)``."""
+    """Each track's title tokens, their weight ``base``, and the artist tokens its title lacks: ``extra (token, weight)``.
+
+    No artist token is needed yet: ``credits`` is empty. The smallest ``track`` wins ties: it has
+    high popularity, null last, then a small id.
+    """
     artist_text = F.concat_ws(" ", F.transform(F.coalesce("artists", F.array()), lambda a: a["name"]))
-    rows = tracks.select("id_track", "popularity", tokens("name").alias("ntoks"), tokens(artist_text).alias("atoks"))
+    track = F.struct(F.coalesce(-F.col("popularity"), F.lit(1)).alias("neg_pop"), "id_track")
+    rows = tracks.select(track.alias("track"), tokens("name").alias("ntoks"), tokens(artist_text).alias("atoks"))
     rows = rows.filter(F.size("ntoks") > 0).withColumn("atoks", F.array_except("atoks", "ntoks"))
+    rows = rows.withColumn("credits", F.array().cast("array<string>"))
     if weights is None:
         one = F.transform("atoks", lambda t: F.struct(t.alias("token"), F.lit(1.0).alias("weight")))
-        return rows.select("id_track", "popularity", "ntoks", F.size("ntoks").cast("double").alias("base"), one.alias("extra"))
-    own = ["id_track", "popularity", "ntoks", "atoks"]
+        return rows.select("track", *NEEDED, F.size("ntoks").cast("double").alias("base"), one.alias("extra"))
+    own = ["track", *NEEDED, "atoks"]
     weighed = rows.distinct().select(*own, F.explode(F.concat("ntoks", "atoks")).alias("token")).join(weights, "token", "left")
     in_title, weight = F.array_contains("ntoks", F.col("token")), F.coalesce("weight", F.lit(0.0))
     return weighed.groupBy(*own).agg(
         F.sum(F.when(in_title, weight).otherwise(0.0)).alias("base"),
-        F.collect_list(F.when(~in_title, F.struct("token", weight.alias("weight")))).alias("extra"),
+        F.array_sort(F.collect_list(F.when(~in_title, F.struct("token", weight.alias("weight"))))).alias("extra"),
     ).drop("atoks")
 
 
-def _place(popularity: Column, id_track: Column) -> list[Column]:
-    """Orders tracks of equal score: high popularity, null last, then small id."""
-    return [F.coalesce(-popularity, F.lit(1)).alias("neg_pop"), id_track.alias("id_track")]
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Of tracks that agree in all words, only the one that wins every tie between them."""
+    return rows.groupBy(*NEEDED, "base", "extra").agg(F.min("track").alias("track"))
 
 
-def _titles(catalog: DataFrame) -> DataFrame:
-    """One row per distinct title: ``ntoks, base, bound, tracks`` and whether it is ``crowded``.
+def _titles(rows: DataFrame) -> DataFrame:
+    """One row per needed words: these, ``base, bound, tracks`` and whether they are ``crowded``.
 
-    A crowded title's tracks are too many for one row, so it has only the best one, without
-    artist words; the others count once an artist word of theirs is found in a phrase.
+    Crowded ones have too many tracks for one row, so it has only the best one, without
+    further artist words; :func:`_split` gives the rows for those.
     """
     bound = F.col("base") + F.aggregate("extra", F.lit(0.0), lambda s, x: s + x["weight"])
-    track = F.struct(*_place(F.col("popularity"), F.col("id_track")), "extra")
-    rows = catalog.select("ntoks", "base", bound.alias("bound"), track.alias("track"))
+    scored = rows.select(*NEEDED, "base", bound.alias("bound"), F.struct("track.*", "extra").alias("track"))
     # The limit on row numbers holds before the shuffle too, so no title gathers all its tracks.
-    highest = Window.partitionBy("ntoks").orderBy(F.col("bound").desc())
-    some = rows.withColumn("place", F.row_number().over(highest)).filter(F.col("place") <= TRACKS_IN_PLACE + 1)
-    titles = some.groupBy("ntoks").agg(
+    highest = Window.partitionBy(*NEEDED).orderBy(F.col("bound").desc())
+    some = scored.withColumn("place", F.row_number().over(highest)).filter(F.col("place") <= TRACKS_IN_PLACE + 1)
+    titles = some.groupBy(*NEEDED).agg(
         F.max("base").alias("base"), F.max("bound").alias("bound"), F.collect_list("track").alias("tracks")
     )
-    alone = rows.select("ntoks", F.struct("track.neg_pop", "track.id_track").alias("track")).groupBy("ntoks").agg(F.min("track").alias("best"))
+    alone = rows.groupBy(*NEEDED).agg(F.min("track").alias("best"))
     crowded = F.size("tracks") > TRACKS_IN_PLACE
-    best = F.array(F.struct("best.neg_pop", "best.id_track", F.slice(F.col("tracks")[0]["extra"], 1, 0).alias("extra")))
-    return titles.join(alone, "ntoks").select(
-        "ntoks", "base", "bound", F.when(crowded, best).otherwise(F.col("tracks")).alias("tracks"), crowded.alias("crowded")
+    best = F.array(F.struct("best.*", F.slice(F.col("tracks")[0]["extra"], 1, 0).alias("extra")))
+    return titles.join(alone, NEEDED).select(
+        *NEEDED, "base", F.when(crowded, F.col("base")).otherwise(F.col("bound")).alias("bound"),
+        F.when(crowded, best).otherwise(F.col("tracks")).alias("tracks"), crowded.alias("crowded"),
     )
 
 
+def _rarest_first(rows: DataFrame) -> DataFrame:
+    """Each track's artist words, those first that the fewest tracks of its title have; tracks without any are left out."""
+    words = rows.select(*NEEDED, "base", "track", F.inline("extra"))
+    counts = words.groupBy("ntoks", "token").agg(F.count(F.lit(1)).alias("n"))
+    extra = F.array_sort(F.collect_list(F.struct("n", "token", "weight")))
+    ordered = words.join(counts, ["ntoks", "token"]).groupBy(*NEEDED, "base", "track").agg(extra.alias("extra"))
+    return ordered.withColumn("extra", F.transform("extra", lambda x: F.struct(x["token"], x["weight"])))
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """Tracks once for each artist word that they have left, which is then needed, with the words after it.
+
+    The words before it need not count: a phrase that holds one of them finds the track's full
+    score under that word. So tracks that differ only in these become one.
+    """
+    each = rows.select("*", F.posexplode("extra").alias("at", "word"))
+    return _distinct(each.select(
+        "ntoks", F.array_append("credits", F.col("word.token")).alias("credits"), (F.col("base") + F.col("word.weight")).alias("base"),
+        F.slice("extra", F.col("at") + 2, F.size("extra")).alias("extra"), "track",
+    ))
+
+
 def _anchored(titles: DataFrame, token_counts: DataFrame) -> DataFrame:
-    """Titles with their masks and their token that the fewest phrases hold, as ``token`` with that number ``n``.
+    """Titles with their masks and their needed token that the fewest phrases hold, as ``token`` with that number ``n``.
 
     A title with a token that no phrase holds can't match and is left out.
     """
-    held = titles.select("ntoks", F.explode("ntoks").alias("token")).join(token_counts, "token")
-    anchors = held.groupBy("ntoks").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("n", "token")).alias("a"))
-    return titles.join(anchors.filter(F.col("held") == F.size("ntoks")), "ntoks").select(
-        titles["*"], F.array(*_masks("ntoks")).alias("needs"), "a.token", "a.n"
+    needed = F.concat(*NEEDED)
+    held = titles.select(*NEEDED, F.explode(needed).alias("token")).join(token_counts, "token")
+    anchors = held.groupBy(*NEEDED).agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("n", "token")).alias("a"))
+    return titles.join(anchors.filter(F.col("held") == F.size(needed)), NEEDED).select(
+        *titles.columns, F.array(*_masks(needed)).alias("needs"), "a.token", "a.n"
     ).select("*", F.col("needs")[0].alias("needs1"), F.col("needs")[1].alias("needs2")).drop("needs")
 
 
+def _all_anchored(catalog: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """The anchored titles of a catalog, crowded ones split until the tracks of each row are few."""
+    rows = _distinct(catalog)
+    anchors = newest = stored(_anchored(_titles(rows), token_counts))
+    while newest.filter("crowded").head(1):
+        rows = rows.join(newest.filter("crowded").select(*NEEDED), NEEDED, "left_semi")
+        rows = stored(_split(_rarest_first(rows) if newest is anchors else rows))
+        newest = stored(_anchored(_titles(rows), token_counts))
+        anchors = anchors.unionByName(newest)
+    return anchors
+
+
 class _Salts:
     """Spreads tokens that very many phrases hold over several join keys."""
 
@@ -158,10 +202,11 @@ def _held(phrases: DataFrame, anchors: DataFrame, salts: _Salts, longest: int) -
     if longest > CARRIED_TOKENS:
         long = phrases.filter(size > CARRIED_TOKENS)
         pairs = pairs.unionByName(_possible(long, anchors, salts, []).join(long.select(*PID, *words), PID))
-    pairs = pairs.withColumn("missing", F.array_except("ntoks", "toks"))
+    pairs = pairs.withColumn("missing", F.array_except(F.concat(*NEEDED), "toks"))
     if "near" not in words:
         return pairs.filter(F.size("missing") == 0)
-    one = (F.size("missing") == 1) & F.array_contains("near", F.get("missing", 0))
+    wrong = F.get("missing", 0)
+    one = (F.size("missing") == 1) & F.array_contains("near", wrong) & F.array_contains("ntoks", wrong)
     return pairs.filter(one).withColumn("base", F.col("base") - 1)
 
 
@@ -210,7 +255,7 @@ def match_phrases(phrases: DataFrame, tracks: DataFrame, weights: DataFrame | No
     ``phrases`` has a ``pkey`` column (see :func:`phrase_key`), duplicates allowed.
     ``weights`` (token, weight) replaces the default weight of 1 per token; tokens missing
     from it weigh 0, and none is negative. Returns ``pkey, id_track, score`` and ``tried``,
-    the number of titles whose tracks were scored for the phrase.
+    the number of titles, or parts of crowded ones, whose tracks were scored for the phrase.
     """
     return best_tracks(stored(distinct_phrases(phrases)), tracks, weights, rows_per_salt)
 
@@ -231,14 +276,8 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
     title token must be one of these. It does not count in the score. Weights are not for that case.
     """
     token_counts = _token_counts(every)
-    catalog = _catalog(tracks, weights)
-    anchors = stored(_anchored(_titles(catalog), token_counts))
+    anchors = _all_anchored(_catalog(tracks, weights), token_counts)
     salts = _Salts(token_counts, rows_per_salt)
-    crowded = anchors.filter("crowded").select("ntoks")
-    any_crowded = bool(crowded.head(1))
-    if any_crowded:
-        tracks_of = catalog.join(crowded, "ntoks", "left_semi")
-        credited = stored(tracks_of.select("ntoks", *_place(F.col("popularity"), F.col("id_track")), F.inline("extra")))
     none = F.lit(None).cast("struct<neg_score:double,neg_pop:int,id_track:string>")
     asked = [*PID, "toks", *["near"] * ("near" in every.columns)]
     left = every.select(*asked, none.alias("best"), F.lit(0).cast("bigint").alias("tried"))
@@ -248,10 +287,8 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
     for i, (low, high) in enumerate(rounds):
         mine = anchors.filter(F.floor("bound").between(low, high))
         pairs = _held(left.withColumn("least", F.coalesce(-F.col("best.neg_score"), F.lit(0.0))), mine, salts, longest)
-        found = pairs.select(*PID, _best_track(F.col("tracks"), F.col("base"), F.col("toks")).alias("found"), F.lit(1).alias("one"))
-        if any_crowded:
-            found = found.unionByName(_by_artist(pairs.filter("crowded"), credited))
-        found = found.groupBy(*PID).agg(F.min("found").alias("found"), F.sum("one").alias("more"))
+        found = pairs.select(*PID, _best_track(F.col("tracks"), F.col("base"), F.col("toks")).alias("found"))
+        found = found.groupBy(*PID).agg(F.min("found").alias("found"), F.count(F.lit(1)).alias("more"))
         left = stored(left.join(found, PID, "left").select(
             *asked,
             F.least("best", "found").alias("best"),
@@ -269,17 +306,6 @@ def best_tracks(every: DataFrame, tracks: DataFrame, weights: DataFrame | None =
     )
 
 
-def _by_artist(pairs: DataFrame, credited: DataFrame) -> DataFrame:
-    """Scores of a crowded title's tracks that share an artist word with the phrase.
-
-    ``credited`` has a row for each track of such titles and artist word that its title lacks.
-    """
-    asked = pairs.select(*PID, "ntoks", "base", F.explode(F.array_except("toks", "ntoks")).alias("token"))
-    per_track = asked.join(credited, ["ntoks", "token"]).groupBy(*PID, "ntoks", "base", "neg_pop", "id_track").agg(F.sum("weight").alias("more"))
-    found = F.struct((-(F.col("base") + F.col("more"))).alias("neg_score"), "neg_pop", "id_track")
-    return per_track.select(*PID, found.alias("found"), F.lit(0).alias("one"))
-
-
 def match_keyed(rows: DataFrame, id_col: str, text_col: str, tracks: DataFrame, weights: DataFrame | None = None, **salting) -> DataFrame:
     """Best track for each row of ``rows`` by its text; rows without a candidate are dropped.
 
@@ -307,7 +333,7 @@ def candidate_counts(phrases: DataFrame, tracks: DataFrame, rows_per_salt: int =
     """
     every = stored(distinct_phrases(phrases))
     token_counts = _token_counts(every)
-    titles = _catalog(tracks, None).groupBy("ntoks").agg(F.count(F.lit(1)).alias("tracks"), F.lit(0.0).alias("bound"))
+    titles = _catalog(tracks, None).groupBy(*NEEDED).agg(F.count(F.lit(1)).alias("tracks"), F.lit(0.0).alias("bound"))
     pairs = _held(every.withColumn("least", F.lit(0.0)), _anchored(titles, token_counts), _Salts(token_counts, rows_per_salt), _extent(every)[1])
     per_phrase = pairs.groupBy(*PID).agg(F.count(F.lit(1)).alias("candidate_titles"), F.sum("tracks").alias("candidate_tracks"))
     return every.join(per_phrase, PID, "left").select(
