@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackflow.schemas import FACT, FACT_COLUMNS, TYPED_LINE
+from trackflow.session import shuffles_deleted
 
 BATCH_STAMP = "yyyyMMddHHmmss"
 
@@ -96,13 +97,9 @@ def stamp_of(ts_col: Column | str) -> Column:
 
 def archive_batches(lines: DataFrame, root: str) -> None:
     """Write rows under one partition per batch stamp; rewriting a stamp replaces only that partition."""
-    (
-        lines.hint("rebalance", "batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(root)
-    )
+    writer = lines.select("*").hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with shuffles_deleted(lines.sparkSession):
+        writer.partitionBy("batch").parquet(root)
 
 
 def read_archive(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:

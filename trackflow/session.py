@@ -62,22 +62,31 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the shared folder; they no longer depend on what they came from.
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query that runs inside as soon as it ends.
 
-    The shuffle files behind them are deleted at once. Spark would keep these until the driver
-    happens to collect its garbage, so a job of many steps would hold those of all steps on disk.
+    Spark would keep these until the driver happens to collect its garbage, so a job of many
+    steps would hold those of all steps on disk.
     """
-    spark = rows.sparkSession
-    shared_dir(spark)
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:
-        return rows.select("*").checkpoint()
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, without the shuffle files behind them.
+
+    They no longer depend on what they came from.
+    """
+    shared_dir(rows.sparkSession)
+    with shuffles_deleted(rows.sparkSession):
+        return rows.select("*").checkpoint()
+
+
 #: The folders that run_dir() gave out in this process.
 _run_dirs: set[str] = set()
 
